@@ -51,10 +51,10 @@ def running_aggregate(
     from earlier chunks computed on one summary row per chunk. No task ever holds
     more than one chunk of one group, however long the series is.
 
-    ``aggs`` maps an output name to ``(input column, "sum" | "max")``.
+    ``aggs`` maps an output name to ``(input column, "sum" | "max" | "min")``.
     """
     by = list(by)
-    fns = {"sum": F.sum, "max": F.max}
+    fns = {"sum": F.sum, "max": F.max, "min": F.min}
     d = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_width)))
     w_in = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", *[fns[fn](F.col(src)).over(w_in).alias(f"_run_{out}") for out, (src, fn) in aggs.items()])
@@ -66,6 +66,11 @@ def running_aggregate(
     joined = join_on(local, carry, by + ["_chunk"], "left")
     for out, (_src, fn) in aggs.items():
         run, car = F.col(f"_run_{out}"), F.col(f"_carry_{out}")
-        value = run + F.coalesce(car, F.lit(0)) if fn == "sum" else F.greatest(run, car)
+        if fn == "sum":
+            value = run + F.coalesce(car, F.lit(0))
+        elif fn == "max":
+            value = F.greatest(run, car)
+        else:
+            value = F.least(run, car)
         joined = joined.withColumn(out, value)
     return joined.drop("_chunk", *[f"_run_{o}" for o in aggs], *[f"_carry_{o}" for o in aggs])

@@ -79,8 +79,10 @@ def sliding_steps(
     for idx, (_name, source, width, lag) in enumerate(specs):
         start = F.greatest(i + 1 + lag, lo_j)
         end = F.least(i + lag + width, hi_j)
-        value = F.when(start <= end, F.col(source).cast("long")).otherwise(F.lit(0).cast("long"))
-        for t, sign in ((start, 1), (end + 1, -1)):
+        inside = start <= end
+        value = F.when(inside, F.col(source).cast("long")).otherwise(F.lit(0).cast("long"))
+        # A measure that does not reach this chunk adds zero at the chunk's start.
+        for t, sign in ((F.when(inside, start).otherwise(lo_j), 1), (F.when(inside, end + 1).otherwise(lo_j), -1)):
             deltas = [value * sign if k == idx else F.lit(0).cast("long") for k in range(len(specs))]
             points.append(F.struct(t.alias("t"), *[d.alias(f"d_{n}") for d, n in zip(deltas, names)]))
     cp = p.select(*by, "_j", F.explode(F.array(*points)).alias("_cp")).select(*by, "_j", "_cp.*")
@@ -110,6 +112,7 @@ def sliding_steps(
     whole = Window.partitionBy(*by, "_j")
     steps = merged.select(
         *by,
+        "_j",
         "t",
         F.lead("t").over(w).alias("t_next"),
         *[F.sum(f"d_{n}").over(run).alias(n) for n in names],
@@ -117,10 +120,14 @@ def sliding_steps(
         F.max("hi").over(whole).alias("hi"),
     ).filter(F.col("t_next").isNotNull())
     if dense:
+        # Chunks without edge rows lie wholly after the group's last tick.
+        steps = steps.filter(F.col("hi").isNotNull())
         a, b = F.greatest(F.col("t"), F.col("lo")), F.least(F.col("t_next") - 1, F.col("hi"))
     else:
         steps = steps.filter(F.col("_panes") > 0)
         a, b = F.col("t"), F.col("t_next") - 1
+    a = F.greatest(a, F.col("_j") * chunk)
+    b = F.least(b, (F.col("_j") + 1) * chunk - 1)
     steps = steps.select(*by, a.alias("_a"), b.alias("_b"), *[F.col(m.name) for m in measures])
     return steps.filter(F.col("_a") <= F.col("_b"))
 
