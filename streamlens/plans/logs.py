@@ -53,3 +53,17 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each access line once, at its first arrival."""
     return ops.first_arrivals(log_lines(spark, data_dir)).select("line_id", "host", "site", "received_at", "value")
+
+
+def invalid_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write parsed valid lines to a main table and invalid lines unchanged to a quarantine table.
+
+    Returns the quarantine table read back. ``out_dir`` defaults to a new folder
+    under the session's checkpoint folder.
+    """
+    from streamlens.session import job_folder
+    from streamlens.sources.sinks import write_split
+
+    out = out_dir or job_folder(spark, "quarantine")
+    main_path, quarantine_path = write_split(log_lines(spark, data_dir), out)
+    return spark.read.parquet(quarantine_path).select("line_id", "host", "site", "received_at", "value")

@@ -1,6 +1,6 @@
 -- Per site and UTC hour: valid requests and the sum of all-digit response sizes.
 WITH p AS (
-  SELECT site, time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
+  SELECT site, to_timestamp((floor(epoch_us(received_at) / 3600000000) * 3600)::DOUBLE) AS hour_start,
          regexp_extract(value, {LOG_PATTERN}, 7) AS b
   FROM log_lines WHERE regexp_full_match(value, {LOG_PATTERN})
 )

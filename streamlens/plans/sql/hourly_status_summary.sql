@@ -1,6 +1,6 @@
 -- Per site and UTC hour: valid/invalid lines and status classes of valid lines.
 WITH p AS (
-  SELECT site, time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
+  SELECT site, to_timestamp((floor(epoch_us(received_at) / 3600000000) * 3600)::DOUBLE) AS hour_start,
          regexp_full_match(value, {LOG_PATTERN}) AS v,
          CASE WHEN regexp_full_match(value, {LOG_PATTERN}) THEN regexp_extract(value, {LOG_PATTERN}, 6)::INTEGER END AS status
   FROM log_lines
