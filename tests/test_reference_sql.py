@@ -1,0 +1,57 @@
+"""Every query that has a reference SQL statement returns exactly its rows.
+
+The small scale runs all of them; the odd tables (nulls, repeated rows and keys)
+and the 0.01 scale run the ones that stay quick there.
+"""
+
+from __future__ import annotations
+
+import importlib
+import os
+
+import pytest
+
+import oracle
+from streamlens.plans.common import reference_sql, reference_sql_names
+
+MODULES = ["logs", "windowed", "reports", "sessions", "posts"]
+
+
+def query_function(name: str):
+    for m in MODULES:
+        mod = importlib.import_module(f"streamlens.plans.{m}")
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+QUICK_AT_LARGER_SCALE = [
+    "parse_access_log", "request_parts", "request_urls", "status_classes", "referrer_hits", "click_events",
+    "request_records", "log_line_dedup", "invalid_line_quarantine", "status_window_totals",
+    "event_time_status_totals", "silence_flags", "error_rate_alarms", "hourly_status_summary",
+    "bytes_served_hourly", "arrival_lag_report", "closed_sessions", "session_updates", "session_snapshot_as_of",
+    "session_length_histogram", "live_session_counts", "post_ingest", "post_lengths", "post_tokens",
+    "post_hashtags", "post_long_words", "post_batch_counts", "running_post_count", "post_length_tracker",
+    "hashtag_totals_by_lang", "top_failing_urls", "top_hashtags",
+]
+
+
+def _check(spark, folder: str, name: str) -> None:
+    con = oracle.duck(folder)
+    ok, msg = oracle.compare_fast(query_function(name)(spark, folder), con, reference_sql(name))
+    assert ok, f"{name}: {msg}"
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_small(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "sf0.001"), name)
+
+
+@pytest.mark.parametrize("name", QUICK_AT_LARGER_SCALE)
+def test_matches_reference_odd(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "odd"), name)
+
+
+@pytest.mark.parametrize("name", ["closed_sessions", "error_rate_alarms", "top_referrers", "trending_tags_and_words"])
+def test_matches_reference_sf001(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "sf0.01"), name)
