@@ -72,17 +72,23 @@ def error_health(totals: DataFrame, min_requests: int = 100, threshold: float =
     )
 
 
-def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] = (), tick: str = "window_end") -> DataFrame:
+def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] = (), tick: str = "window_end",
+                    prior_alarms: DataFrame | None = None) -> DataFrame:
     """Add ``action``: ``alarm`` or ``suppressed`` on breaches, null elsewhere.
 
     A breach raises an alarm when it is the first, or more than ``cooldown`` seconds
     after the last alarm. Breaches split into clusters wherever two are more than
     ``cooldown`` apart; a cluster's first breach is always an alarm, so the
     sequential rule only has to run inside each cluster, over its breach ticks.
+
+    ``prior_alarms`` (``by..., _k`` in epoch seconds) are alarms raised before the
+    first tick of ``health``, so that a series can be continued piece by piece.
     """
     by = list(by)
     k = epoch_seconds(tick)
     breaches = health.filter(F.col("health") == "breach").select(*by, k.alias("_k"))
+    if prior_alarms is not None:
+        breaches = breaches.unionByName(prior_alarms.select(*by, F.col("_k").cast("long")))
     w = Window.partitionBy(*by).orderBy("_k")
     starts = breaches.withColumn("_prev", F.lag("_k").over(w)).withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_k") - F.col("_prev") > cooldown), F.col("_k"))
@@ -109,19 +115,21 @@ def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] =
 
 
 def detect_stalls(totals: DataFrame, after: int = 30, by: Sequence[str] = (), tick: str = "window_end",
-                  slide: int = 1) -> DataFrame:
+                  slide: int = 1, prior_change: int | None = None) -> DataFrame:
     """Add ``idle_seconds`` and ``stalled`` from a dense series with ``prev_total``.
 
     ``idle_seconds`` is the time since the latest tick whose ``success + failure``
     differs from the tick before (the total before the first tick is 0); when it
     never changed, it counts from one slide before the first tick. ``stalled`` is
-    ``idle_seconds > after``.
+    ``idle_seconds > after``. ``prior_change`` continues a series: the latest
+    change tick (epoch seconds) before the first tick of ``totals``.
     """
     k = epoch_seconds(tick)
     total = F.col("success") + F.col("failure")
     d = totals.withColumn("_k", k).withColumn("_chg", F.when(total != F.col("prev_total"), F.col("_k")))
     run = running_aggregate(d, "_k", {"_last": ("_chg", "max"), "_first": ("_k", "min")}, by)
-    idle = F.col("_k") - F.coalesce(F.col("_last"), F.col("_first") - slide)
+    last = F.col("_last") if prior_change is None else F.greatest(F.col("_last"), F.lit(prior_change))
+    idle = F.col("_k") - F.coalesce(last, F.col("_first") - slide)
     return run.withColumn("idle_seconds", idle.cast("long")).withColumn(
         "stalled", F.col("idle_seconds") > after
     ).drop("_k", "_chg", "_last", "_first")

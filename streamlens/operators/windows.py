@@ -244,6 +244,16 @@ def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str]
     return join_on(pieces, keep, by + ["_g", key], "left_semi").select(*by, "_a", "_b", key, n)
 
 
+def top_k_from_panes(panes: DataFrame, key: str, k: int | None = 10, window: int = 300, slide: int = 1,
+                     by: Sequence[str] = (), n: str = "n", source: str = "_n") -> DataFrame:
+    """Top ``k`` keys per tick from pane counts (``by..., key, pane, <source>``)."""
+    by = list(by)
+    steps = sliding_steps(panes, by + [key], [Measure(n, source)], window, slide)
+    if k is not None:
+        steps = prune_steps_for_top_k(steps, key, k, by, n)
+    return top_k(expand_steps(steps, by, [key, n], slide), key, k, by, n)
+
+
 def sliding_top_k(
     events: DataFrame,
     key: str,
@@ -256,11 +266,7 @@ def sliding_top_k(
 ) -> DataFrame:
     """Top ``k`` keys per sliding window: ``by..., window_end, rank, key, n``."""
     by = list(by)
-    groups = by + [key]
-    steps = sliding_steps(_count_panes(events, groups, ts, slide), groups, [Measure(n, "_n")], window, slide)
-    if k is not None:
-        steps = prune_steps_for_top_k(steps, key, k, by, n)
-    return top_k(expand_steps(steps, by, [key, n], slide), key, k, by, n)
+    return top_k_from_panes(_count_panes(events, by + [key], ts, slide), key, k, window, slide, by, n)
 
 
 def batch_counts(df: DataFrame, ts: str = "received_at", interval: int = 1, name: str = "n") -> DataFrame:
