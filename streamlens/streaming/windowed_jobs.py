@@ -24,7 +24,9 @@ from streamlens.sources.tables import read_log_lines, read_posts, table_path
 from streamlens.streaming.panes import PaneTableJob
 from streamlens.streaming.runner import JobFolders, path_exists, run_until_caught_up, start
 
-MAX_US = F.max(F.unix_micros("received_at")).alias("_max_us")
+def _max_us():
+    """Latest arrival in a group, epoch microseconds."""
+    return F.max(F.unix_micros("received_at")).alias("_max_us")
 
 
 def _in_ticks(df: DataFrame, lo: int, hi: int, slide: int, tick: str = "window_end") -> DataFrame:
@@ -68,7 +70,7 @@ def _referrer_panes(slide: int):
     def to_panes(batch: DataFrame) -> DataFrame:
         hits = log_ops.referrer_hits(log_ops.parse_access_log(batch))
         return hits.groupBy("referrer", bucket_index("received_at", slide).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), MAX_US
+            F.count(F.lit(1)).alias("_n"), _max_us()
         )
 
     return to_panes
@@ -133,7 +135,7 @@ def _status_panes(slide: int):
     def to_panes(batch: DataFrame) -> DataFrame:
         parsed = log_ops.parse_access_log(batch)
         panes = monitor.status_panes(parsed, (), "received_at", slide)
-        latest = batch.groupBy(bucket_index("received_at", slide).alias("pane")).agg(MAX_US)
+        latest = batch.groupBy(bucket_index("received_at", slide).alias("pane")).agg(_max_us())
         return panes.join(latest, "pane")
 
     return to_panes
@@ -236,7 +238,7 @@ def start_trending_tags_and_words(spark: SparkSession, source: str, folders: Job
             "kind", F.when(F.col("token").startswith("#"), F.lit("hashtag")).otherwise(F.lit("word"))
         )
         return kinded.groupBy("kind", "token", bucket_index("received_at", slide).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), MAX_US
+            F.count(F.lit(1)).alias("_n"), _max_us()
         )
 
     def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
@@ -263,7 +265,7 @@ def start_post_length_tracker(spark: SparkSession, source: str, folders: JobFold
     def to_panes(batch: DataFrame) -> DataFrame:
         posts = text_ops.posts_only(batch)
         return posts.groupBy(bucket_index("received_at", interval).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), F.max(utf16_length("text")).alias("_m"), MAX_US
+            F.count(F.lit(1)).alias("_n"), F.max(utf16_length("text")).alias("_m"), _max_us()
         )
 
     def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:

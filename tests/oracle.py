@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,6 +29,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return int(pd.Timestamp(v).tz_localize("UTC").value // 1000)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp) or hasattr(v, "timestamp") and hasattr(v, "tzinfo"):
