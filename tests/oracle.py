@@ -73,8 +73,11 @@ def _frame(pdf: pd.DataFrame) -> pd.DataFrame:
             ts = col.dt.tz_localize("UTC") if col.dt.tz is None else col.dt.tz_convert("UTC")
             out[c] = pd.array([None if pd.isna(x) else int(x.value // 1000) for x in ts], dtype="Int64")
         elif col.dtype == object:
-            out[c] = [_norm_value(x) for x in col]
-            out[c] = pd.Series([repr(x) if x is not None else None for x in out[c]], dtype=object)
+            values = [_norm_value(x) for x in col]
+            if values and all(isinstance(x, int) and not isinstance(x, bool) for x in values if x is not None):
+                out[c] = pd.array(values, dtype="Int64")
+            else:
+                out[c] = pd.Series([repr(x) if x is not None else None for x in values], dtype=object)
         elif pd.api.types.is_float_dtype(col):
             out[c] = col.round(6)
         elif pd.api.types.is_bool_dtype(col):
