@@ -58,7 +58,12 @@ def running_aggregate(
     d = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_width)))
     w_in = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", *[fns[fn](F.col(src)).over(w_in).alias(f"_run_{out}") for out, (src, fn) in aggs.items()])
-    summary = d.groupBy(*by, "_chunk").agg(*[fns[fn](F.col(src)).alias(f"_tot_{out}") for out, (src, fn) in aggs.items()])
+    # Chunk totals are read off the running values (the last one for a sum), so the
+    # input is computed once and stays partitioned by (by, chunk).
+    last = {"sum": lambda c: F.max_by(c, F.col(order)), "max": F.max, "min": F.min}
+    summary = local.groupBy(*by, "_chunk").agg(
+        *[last[fn](F.col(f"_run_{out}")).alias(f"_tot_{out}") for out, (src, fn) in aggs.items()]
+    )
     w_c = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *by, "_chunk", *[fns[fn](F.col(f"_tot_{out}")).over(w_c).alias(f"_carry_{out}") for out, (src, fn) in aggs.items()]

@@ -75,15 +75,25 @@ def sliding_steps(
     # Every chunk of ticks that some measure of this pane reaches (at most two).
     p = p.withColumn("_j", F.explode(F.sequence(F.floor((i + 1) / chunk), F.floor((i + reach) / chunk))))
     lo_j, hi_j = F.col("_j") * chunk, (F.col("_j") + 1) * chunk - 1
+    # Measures of equal width and lag enter and leave the window at the same ticks,
+    # so they share one pair of change points.
+    groups: dict[tuple[int, int], list[int]] = {}
+    for idx, (_name, _source, width, lag) in enumerate(specs):
+        groups.setdefault((width, lag), []).append(idx)
     points = []
-    for idx, (_name, source, width, lag) in enumerate(specs):
+    for (width, lag), members in groups.items():
         start = F.greatest(i + 1 + lag, lo_j)
         end = F.least(i + lag + width, hi_j)
         inside = start <= end
-        value = F.when(inside, F.col(source).cast("long")).otherwise(F.lit(0).cast("long"))
-        # A measure that does not reach this chunk adds zero at the chunk's start.
+        # A group that does not reach this chunk adds zero at the chunk's start.
         for t, sign in ((F.when(inside, start).otherwise(lo_j), 1), (F.when(inside, end + 1).otherwise(lo_j), -1)):
-            deltas = [value * sign if k == idx else F.lit(0).cast("long") for k in range(len(specs))]
+            deltas = []
+            for k, (_n, source, _w, _l) in enumerate(specs):
+                if k in members:
+                    value = F.when(inside, F.col(source).cast("long")).otherwise(F.lit(0).cast("long"))
+                    deltas.append(value * sign)
+                else:
+                    deltas.append(F.lit(0).cast("long"))
             points.append(F.struct(t.alias("t"), *[d.alias(f"d_{n}") for d, n in zip(deltas, names)]))
     cp = p.select(*by, "_j", F.explode(F.array(*points)).alias("_cp")).select(*by, "_j", "_cp.*")
     cp = cp.withColumn("lo", F.lit(None).cast("long")).withColumn("hi", F.lit(None).cast("long"))
@@ -301,3 +311,22 @@ def running_totals(
     if max_of:
         cols.append(f"max_{max_of}")
     return run.select(*cols)
+
+
+def with_batch_time(df: DataFrame, interval: int = 1, ts: str = "received_at", name: str = "batch_end") -> DataFrame:
+    """Add the end of the epoch-aligned ``interval``-second batch each row belongs to."""
+    return df.withColumn(name, tick_ts(bucket_index(ts, interval) + 1, interval))
+
+
+def take_until_quota(df: DataFrame, quota: int = 1000, interval: int = 1, ts: str = "received_at") -> DataFrame:
+    """Rows of whole batches, in time order, while the total before each batch is at most ``quota``.
+
+    The batch that takes the total above the quota is kept; later ones are not.
+    Batches are counted first, the running total runs over one row per batch, and
+    the kept batches select their rows with a semi join.
+    """
+    b = bucket_index(ts, interval)
+    batches = df.groupBy(b.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    run = running_aggregate(batches, "_b", {"_total": ("_n", "sum")}, chunk_width=max(1, 3600 // interval))
+    kept = run.filter(F.col("_total") - F.col("_n") <= quota).select("_b")
+    return df.withColumn("_b", b).join(kept, "_b", "left_semi").drop("_b")

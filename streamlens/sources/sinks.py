@@ -1,12 +1,21 @@
-"""File sinks: validated tables, JSON folders and text archives."""
+"""File sinks: validated tables, JSON folders, text archives and published results.
+
+Batch frames are written directly; streaming frames are written through
+``foreachBatch`` with the micro-batch id in the output names, so a replayed batch
+overwrites its own output instead of adding a second copy.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.ticks import bucket_index
 from streamlens.operators.logs import parse_access_log
 
+# Microsecond timestamps keep JSON output lossless (Spark's default stops at milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_split(lines: DataFrame, out_dir: str, value: str = "value") -> tuple[str, str]:
     """Write valid lines, parsed, to the main table and invalid lines unchanged to the quarantine.
@@ -23,3 +32,55 @@ def write_split(lines: DataFrame, out_dir: str, value: str = "value") -> tuple[s
     )
     tagged.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
     return f"{out_dir}/table=main", f"{out_dir}/table=quarantine"
+
+
+def append_json(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+    """Append records as JSON lines to one folder; an empty batch writes nothing.
+
+    A batch frame is appended once. A streaming frame uses the file sink, whose
+    commit log makes each micro-batch land exactly once; ``checkpoint`` is required.
+    """
+    if not df.isStreaming:
+        if not df.isEmpty():
+            df.write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+        return None
+    writer = (
+        df.writeStream.format("json").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .option("checkpointLocation", checkpoint).option("path", path)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def archive_text(df: DataFrame, path: str, interval: int = 1, ts: str = "received_at", text: str = "text") -> None:
+    """Write texts to one folder per non-empty ``interval`` batch, named ``batch_ms=<batch end in ms>``.
+
+    Texts are written raw, so a text with newlines spans several lines; use
+    ``archive_json`` for a lossless archive. Larger intervals mean fewer, larger files.
+    """
+    batch_ms = (bucket_index(ts, interval) + 1) * interval * 1000
+    df.select(batch_ms.alias("batch_ms"), F.col(text)).write.mode("append").partitionBy("batch_ms").text(path)
+
+
+def archive_json(df: DataFrame, path: str, interval: int = 1, ts: str = "received_at") -> None:
+    """Lossless archive: all columns as JSON, one folder per non-empty ``interval`` batch."""
+    batch_ms = (bucket_index(ts, interval) + 1) * interval * 1000
+    df.withColumn("batch_ms", batch_ms).write.mode("append").option(
+        "timestampFormat", JSON_TIMESTAMP_FORMAT
+    ).partitionBy("batch_ms").json(path)
+
+
+def publish(df: DataFrame, sink: str, checkpoint: str, interval: str = "1 second", table: str | None = None,
+            output_mode: str = "append"):
+    """Emit a streaming result on every trigger and checkpoint its progress.
+
+    ``sink`` is ``console`` (the first rows of each trigger), ``table`` (a managed
+    table named ``table``) or ``parquet``/``json`` (a folder named ``table``).
+    """
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(
+        processingTime=interval
+    )
+    if sink == "console":
+        return writer.format("console").option("truncate", "false").start()
+    if sink == "table":
+        return writer.toTable(table)
+    return writer.format(sink).option("path", table).start()

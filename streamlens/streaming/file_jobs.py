@@ -15,6 +15,7 @@ from streamlens.functions.ticks import bucket_index, tick_ts, utc_date
 from streamlens.operators import logs as log_ops
 from streamlens.operators import text as text_ops
 from streamlens.session import job_folder
+from streamlens.sources.sinks import JSON_TIMESTAMP_FORMAT
 from streamlens.sources.tables import LOG_LINES_SCHEMA, read_log_lines, read_posts, require_filled, table_path
 from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
 
@@ -23,9 +24,6 @@ RECORD_SCHEMA = StructType(
     [StructField("batch_end", TimestampType()), StructField("line_id", LongType()), StructField("url", StringType()),
      StructField("status", IntegerType()), StructField("agent", StringType())]
 )
-# Microsecond timestamps keep JSON archives lossless (the default format stops at milliseconds).
-JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 POST_JSON_SCHEMA = StructType(
     [StructField("post_id", LongType()), StructField("received_at", TimestampType()), StructField("text", StringType())]
 )

@@ -139,3 +139,30 @@ def test_invalid_lines_share_one_key(spark):
     out = {r.ip: r for r in sessions.closed_sessions(clicks).collect()}
     assert out["error"].session_length == 2 and tuple(out["error"].statuses) == (0, 0, 0)
     assert out["error"].clickstream == ["error", "error"]
+
+
+def test_quota_keeps_batches_through_the_first_above(spark):
+    from streamlens.operators.windows import take_until_quota
+
+    rows, pid = [], 0
+    for second, count in enumerate([600, 400, 5, 7]):
+        for _ in range(count):
+            rows.append((pid, second * 2 + 0.5, "p"))
+            pid += 1
+    kept = take_until_quota(text_ops.posts_only(post_frame(spark, rows)), quota=1000)
+    assert kept.count() == 1005
+
+
+def test_json_and_text_sinks_skip_empty_batches(spark, scratch_dir):
+    import os
+
+    from streamlens.sources.sinks import append_json, archive_text
+
+    posts = post_frame(spark, [(1, 0.5, "a\nb"), (2, 3.2, "c")])
+    append_json(posts.limit(0), os.path.join(scratch_dir, "json"))
+    assert not os.path.exists(os.path.join(scratch_dir, "json"))
+    append_json(posts, os.path.join(scratch_dir, "json"))
+    assert spark.read.json(os.path.join(scratch_dir, "json")).count() == 2
+    archive_text(posts, os.path.join(scratch_dir, "text"))
+    folders = sorted(n for n in os.listdir(os.path.join(scratch_dir, "text")) if n.startswith("batch_ms="))
+    assert len(folders) == 2
