@@ -243,11 +243,12 @@ def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str]
     )
     stats = stats.withColumn("_vmin", F.when(F.col("_cov") == chunk_ticks, F.col("_vmin")).otherwise(F.lit(0)))
     w = Window.partitionBy(*by, "_g").orderBy(F.desc("_vmin"))
-    theta = (
-        stats.select(*by, "_g", "_vmin", F.row_number().over(w).alias("_r"))
-        .filter(F.col("_r") == k)
-        .select(*by, "_g", F.col("_vmin").alias("_theta"))
-    )
+    # The k best guaranteed minimums per chunk (cut to k rows before the shuffle);
+    # theta exists only where there are k of them.
+    best = stats.select(*by, "_g", "_vmin", F.row_number().over(w).alias("_r")).filter(F.col("_r") <= k)
+    theta = best.groupBy(*by, "_g").agg(F.min("_vmin").alias("_theta"), F.count(F.lit(1)).alias("_c")).filter(
+        F.col("_c") == k
+    ).select(*by, "_g", "_theta")
     keep = join_on(stats, theta, by + ["_g"], "left").filter(
         F.col("_theta").isNull() | (F.col("_vmax") >= F.col("_theta"))
     ).select(*by, "_g", key)

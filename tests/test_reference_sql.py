@@ -14,12 +14,14 @@ import pytest
 import oracle
 from streamlens.plans.common import reference_sql, reference_sql_names
 
-MODULES = ["logs", "windowed", "reports", "sessions", "posts"]
+MODULES = ["plans.logs", "plans.windowed", "plans.reports", "plans.sessions", "plans.posts",
+           "streaming.file_jobs", "streaming.line_jobs", "streaming.windowed_jobs", "streaming.session_jobs",
+           "streaming.archive_jobs"]
 
 
 def query_function(name: str):
     for m in MODULES:
-        mod = importlib.import_module(f"streamlens.plans.{m}")
+        mod = importlib.import_module(f"streamlens.{m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
