@@ -84,3 +84,47 @@ def publish(df: DataFrame, sink: str, checkpoint: str, interval: str = "1 second
     if sink == "table":
         return writer.toTable(table)
     return writer.format(sink).option("path", table).start()
+
+
+def place_named_outputs(staged: str, out: str, first_ms: int, last_ms: int, step_ms: int, prefix: str,
+                        suffix: str) -> None:
+    """Give every batch from ``first_ms`` to ``last_ms`` an output folder ``prefix-<ms>.suffix``.
+
+    Batches staged as ``batch_ms=<ms>`` folders are moved there; batches without
+    rows get an empty output. Outputs that already exist are left as they are, so a
+    repeated call writes nothing twice. Works on local or mounted file systems.
+    """
+    import os
+
+    from streamlens.session import is_local_path, local_dir
+
+    if not is_local_path(out):
+        raise NotImplementedError("named text outputs are placed on a local or mounted file system")
+    out_dir, staged_dir = local_dir(out), local_dir(staged)
+    os.makedirs(out_dir, exist_ok=True)
+    for ms in range(first_ms, last_ms + 1, step_ms):
+        target = os.path.join(out_dir, f"{prefix}-{ms}.{suffix}")
+        if os.path.exists(target):
+            continue
+        source = os.path.join(staged_dir, f"batch_ms={ms}")
+        if os.path.isdir(source):
+            os.rename(source, target)
+        else:
+            os.makedirs(target)
+            open(os.path.join(target, "part-00000"), "w").close()
+
+
+def dump_text(df: DataFrame, path: str, prefix: str, suffix: str, interval: int = 1, ts: str = "received_at",
+              text: str = "text") -> None:
+    """Write each ``interval`` batch's texts to ``<path>/prefix-<batch end ms>.suffix``, empty batches included.
+
+    Every batch from the first row's to the last row's gets an output.
+    """
+    batch_ms = (bucket_index(ts, interval) + 1) * interval * 1000
+    rows = df.select(batch_ms.alias("batch_ms"), F.col(text))
+    bounds = rows.agg(F.min("batch_ms"), F.max("batch_ms")).first()
+    if bounds[0] is None:
+        return
+    staged = f"{path}/_staged"
+    rows.write.mode("overwrite").partitionBy("batch_ms").text(staged)
+    place_named_outputs(staged, path, bounds[0], bounds[1], interval * 1000, prefix, suffix)

@@ -69,18 +69,18 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read Parquet at ``path`` with a declared schema, as a batch or as a file stream."""
+               max_files_per_trigger: int | None = None, format: str = "parquet") -> DataFrame:
+    """Read ``format`` files (Parquet or JSON lines) at ``path`` with a declared schema, as a batch or a file stream."""
     if not streaming:
-        return spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.schema(schema)
+        return spark.read.schema(schema).format(format).load(path)
+    reader = spark.readStream.schema(schema).format(format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         # A file stream watches a folder; a single file is watched through a name filter.
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 def read_log_lines(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
@@ -88,9 +88,9 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False, **op
     return read_table(spark, path, LOG_LINES_SCHEMA, streaming, **options)
 
 
-def read_posts(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
-    """Post records with their full declared schema."""
-    return read_table(spark, path, FEED_POSTS_SCHEMA, streaming, **options)
+def read_posts(spark: SparkSession, path: str, streaming: bool = False, format: str = "parquet", **options) -> DataFrame:
+    """Post records with their full declared schema, from Parquet or JSON-lines files."""
+    return read_table(spark, path, FEED_POSTS_SCHEMA, streaming, format=format, **options)
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:

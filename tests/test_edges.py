@@ -166,3 +166,15 @@ def test_json_and_text_sinks_skip_empty_batches(spark, scratch_dir):
     archive_text(posts, os.path.join(scratch_dir, "text"))
     folders = sorted(n for n in os.listdir(os.path.join(scratch_dir, "text")) if n.startswith("batch_ms="))
     assert len(folders) == 2
+
+
+def test_text_dump_names_every_batch(spark, scratch_dir):
+    import os
+
+    from streamlens.sources.sinks import dump_text
+
+    posts = post_frame(spark, [(1, 0.5, "a"), (2, 3.2, "b")])
+    dump_text(posts, os.path.join(scratch_dir, "dump"), "tweets", "txt")
+    names = sorted(n for n in os.listdir(os.path.join(scratch_dir, "dump")) if n.startswith("tweets-"))
+    base = int(at(0).timestamp()) * 1000
+    assert names == [f"tweets-{base + ms}.txt" for ms in (1000, 2000, 3000, 4000)]
