@@ -25,6 +25,10 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 ERROR_PART = "[error]"
 
+# Joins the nine groups of a matching line in one replacement pass (U+0001 between groups).
+SEPARATOR = "\u0001"
+JOIN_TEMPLATE = SEPARATOR.join(f"${i}" for i in range(1, 10))
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,6 +39,11 @@ def log_is_valid(value: str | Column = "value") -> Column:
     return F.coalesce(_col(value).rlike(LOG_PATTERN), F.lit(False))
 
 
+def joined_groups(value: str | Column = "value") -> Column:
+    """A matching line rewritten as its nine groups joined by ``SEPARATOR``; other lines unchanged."""
+    return F.regexp_replace(_col(value), LOG_PATTERN, JOIN_TEMPLATE)
+
+
 def log_group(name: str, value: str | Column = "value") -> Column:
     """One field of the line as written, or null when the line is not valid."""
     v = _col(value)

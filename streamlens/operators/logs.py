@@ -15,26 +15,58 @@ from streamlens.functions import logformat as lf
 PARSED_FIELDS = ["ip", "ident", "user", "log_time", "request", "status", "bytes", "referrer", "agent"]
 
 
-def parse_access_log(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_access_log(lines: DataFrame, value: str = "value", single_pass: bool = False) -> DataFrame:
     """Add ``is_valid`` and the typed fields of the combined log format.
 
     Lines that do not match are kept, flagged, with null fields. Text fields are
     kept exactly as written; ``bytes`` is null unless all digits; ``log_time`` is the
     logged instant in UTC, null when unreadable.
+
+    By default each field is its own extraction, and Catalyst drops the ones a query
+    does not read, which is cheapest when a query reads a few fields. With
+    ``single_pass`` the pattern runs once per line: one replacement rewrites a
+    matching line as its nine groups joined by a separator character, which is then
+    split (a line that already holds the separator falls back to one extraction per
+    group); that is cheaper when most fields are read.
     """
     v = F.col(value)
-    return lines.select(
-        "*",
-        lf.log_is_valid(v).alias("is_valid"),
-        lf.log_group("ip", v).alias("ip"),
-        lf.log_group("ident", v).alias("ident"),
-        lf.log_group("user", v).alias("user"),
-        lf.log_time(v).alias("log_time"),
-        lf.log_group("request", v).alias("request"),
-        lf.log_status(v).alias("status"),
-        lf.log_bytes(v).alias("bytes"),
-        lf.log_group("referrer", v).alias("referrer"),
-        lf.log_group("agent", v).alias("agent"),
+    if not single_pass:
+        return lines.select(
+            "*",
+            lf.log_is_valid(v).alias("is_valid"),
+            lf.log_group("ip", v).alias("ip"),
+            lf.log_group("ident", v).alias("ident"),
+            lf.log_group("user", v).alias("user"),
+            lf.log_time(v).alias("log_time"),
+            lf.log_group("request", v).alias("request"),
+            lf.log_status(v).alias("status"),
+            lf.log_bytes(v).alias("bytes"),
+            lf.log_group("referrer", v).alias("referrer"),
+            lf.log_group("agent", v).alias("agent"),
+        )
+    sep_free = F.coalesce(F.instr(v, lf.SEPARATOR) == 0, F.lit(False))
+    staged = lines.select("*", sep_free.alias("_sep_free"), F.when(sep_free, lf.joined_groups(v)).alias("_joined"))
+    valid = F.when(F.col("_sep_free"), F.instr(F.col("_joined"), lf.SEPARATOR) > 0).otherwise(lf.log_is_valid(v))
+    staged = staged.select("*", valid.alias("is_valid"), F.split(F.col("_joined"), lf.SEPARATOR).alias("_parts"))
+
+    def field(name: str):
+        index = lf.GROUPS[name]
+        fast = F.element_at(F.col("_parts"), index)
+        return F.when(F.col("is_valid"), F.when(F.col("_sep_free"), fast).otherwise(F.regexp_extract(v, lf.LOG_PATTERN, index)))
+
+    bytes_text = field("bytes")
+    return staged.select(
+        *[F.col(c) for c in lines.columns],
+        "is_valid",
+        field("ip").alias("ip"),
+        field("ident").alias("ident"),
+        field("user").alias("user"),
+        F.try_to_timestamp(field("time"), F.lit(lf.LOG_TIME_FORMAT)).alias("log_time"),
+        field("request").alias("request"),
+        field("status").cast("int").alias("status"),
+        F.when(bytes_text.rlike(r"\A[0-9]+\z"), bytes_text.try_cast("bigint")).alias("bytes"),
+        field("referrer").alias("referrer"),
+        field("agent").alias("agent"),
     )
 
 

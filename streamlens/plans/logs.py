@@ -10,7 +10,7 @@ from streamlens.plans.common import log_lines, parsed_logs
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access line as typed columns; lines that do not match are flagged with null fields."""
-    return parsed_logs(spark, data_dir).select(
+    return ops.parse_access_log(log_lines(spark, data_dir), single_pass=True).select(
         "line_id", "received_at", "is_valid", "ip", "ident", "user", "log_time",
         "request", "status", "bytes", "referrer", "agent",
     )

@@ -27,7 +27,7 @@ def write_split(lines: DataFrame, out_dir: str, value: str = "value") -> tuple[s
 
     Returns ``(main table path, quarantine table path)``.
     """
-    tagged = parse_access_log(lines, value).withColumn(
+    tagged = parse_access_log(lines, value, single_pass=True).withColumn(
         "table", F.when(F.col("is_valid"), F.lit("main")).otherwise(F.lit("quarantine"))
     )
     tagged.write.mode("errorifexists").partitionBy("table").parquet(out_dir)

@@ -11,8 +11,8 @@ from streamlens.operators import text as text_ops
 from streamlens.operators.windows import sliding_counts
 
 
-def _parsed(spark, values):
-    return log_ops.parse_access_log(log_frame(spark, [(i, i, v) for i, v in enumerate(values)]))
+def _parsed(spark, values, single_pass=False):
+    return log_ops.parse_access_log(log_frame(spark, [(i, i, v) for i, v in enumerate(values)]), single_pass=single_pass)
 
 
 def test_request_parts_and_urls(spark):
@@ -178,3 +178,13 @@ def test_text_dump_names_every_batch(spark, scratch_dir):
     names = sorted(n for n in os.listdir(os.path.join(scratch_dir, "dump")) if n.startswith("tweets-"))
     base = int(at(0).timestamp()) * 1000
     assert names == [f"tweets-{base + ms}.txt" for ms in (1000, 2000, 3000, 4000)]
+
+
+def test_line_holding_the_separator_parses_the_same(spark):
+    # A made-up line whose agent holds U+0001, the character the fast parse joins groups with.
+    odd_agent = "bot\u0001x"
+    values = [line(agent=odd_agent, referrer="r"), line(agent="plain", referrer="r"), "garbled\u0001"]
+    one = [tuple(r) for r in _parsed(spark, values, single_pass=True).orderBy("line_id").collect()]
+    each = [tuple(r) for r in _parsed(spark, values).orderBy("line_id").collect()]
+    assert one == each
+    assert one[0][-1] == odd_agent and [r[5] for r in one] == [True, True, False]
