@@ -29,7 +29,7 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stop_words(spark, table_path(data_dir, "stop_words"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns.
 
     ``{LOG_PATTERN}`` in the file stands for the log-line pattern as a string literal.
@@ -38,5 +38,5 @@ def reference_sql(name: str) -> str:
     return text.replace("{LOG_PATTERN}", "'" + LOG_PATTERN.replace("'", "''") + "'")
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -174,10 +174,10 @@ def test_text_dump_names_every_batch(spark, scratch_dir):
     from streamlens.sources.sinks import dump_text
 
     posts = post_frame(spark, [(1, 0.5, "a"), (2, 3.2, "b")])
-    dump_text(posts, os.path.join(scratch_dir, "dump"), "tweets", "txt")
-    names = sorted(n for n in os.listdir(os.path.join(scratch_dir, "dump")) if n.startswith("tweets-"))
+    dump_text(posts, os.path.join(scratch_dir, "dump"), "posts", "txt")
+    names = sorted(n for n in os.listdir(os.path.join(scratch_dir, "dump")) if n.startswith("posts-"))
     base = int(at(0).timestamp()) * 1000
-    assert names == [f"tweets-{base + ms}.txt" for ms in (1000, 2000, 3000, 4000)]
+    assert names == [f"posts-{base + ms}.txt" for ms in (1000, 2000, 3000, 4000)]
 
 
 def test_line_holding_the_separator_parses_the_same(spark):

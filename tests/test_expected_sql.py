@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL statement returns exactly its rows.
+"""Every query that has a expected SQL statement returns exactly its rows.
 
 The small scale runs all of them; the odd tables (nulls, repeated rows and keys)
 and the 0.01 scale run the ones that stay quick there.
@@ -12,7 +12,7 @@ import os
 import pytest
 
 import oracle
-from streamlens.plans.common import reference_sql, reference_sql_names
+from streamlens.plans.common import expected_sql, expected_sql_names
 
 MODULES = ["plans.logs", "plans.windowed", "plans.reports", "plans.sessions", "plans.posts",
            "streaming.file_jobs", "streaming.line_jobs", "streaming.windowed_jobs", "streaming.session_jobs",
@@ -40,20 +40,20 @@ QUICK_AT_LARGER_SCALE = [
 
 def _check(spark, folder: str, name: str) -> None:
     con = oracle.duck(folder)
-    ok, msg = oracle.compare_fast(query_function(name)(spark, folder), con, reference_sql(name))
+    ok, msg = oracle.compare_fast(query_function(name)(spark, folder), con, expected_sql(name))
     assert ok, f"{name}: {msg}"
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_small(spark, data_root, name):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_matches_expected_small(spark, data_root, name):
     _check(spark, os.path.join(data_root, "sf0.001"), name)
 
 
 @pytest.mark.parametrize("name", QUICK_AT_LARGER_SCALE)
-def test_matches_reference_odd(spark, data_root, name):
+def test_matches_expected_odd(spark, data_root, name):
     _check(spark, os.path.join(data_root, "odd"), name)
 
 
 @pytest.mark.parametrize("name", ["closed_sessions", "error_rate_alarms", "top_referrers", "trending_tags_and_words"])
-def test_matches_reference_sf001(spark, data_root, name):
+def test_matches_expected_sf001(spark, data_root, name):
     _check(spark, os.path.join(data_root, "sf0.01"), name)

@@ -19,7 +19,7 @@ from builders import post_frame
 from streamlens.plans import posts as post_plans
 from streamlens.plans import sessions as session_plans
 from streamlens.plans import windowed
-from streamlens.plans.common import reference_sql
+from streamlens.plans.common import expected_sql
 from streamlens.streaming import archive_jobs, file_jobs, line_jobs, session_jobs, windowed_jobs
 from streamlens.streaming.runner import JobFolders, run_until_caught_up
 
@@ -95,7 +95,7 @@ def test_closed_sessions_in_steps(spark, small, scratch_dir):
     folders, _ = _run_in_steps(spark, small, "log_lines", scratch_dir, session_jobs.start_closed_sessions)
     got = spark.read.schema(session_jobs.SESSION_SCHEMA).parquet(folders.table("closed"))
     con = oracle.duck(small)
-    ok, msg = oracle.compare_fast(got, con, reference_sql("streaming_closed_sessions"))
+    ok, msg = oracle.compare_fast(got, con, expected_sql("streaming_closed_sessions"))
     assert ok, msg
 
 
@@ -110,7 +110,7 @@ def test_session_table_in_steps(spark, small, scratch_dir):
 def test_dedup_in_steps(spark, small, scratch_dir):
     folders, _ = _run_in_steps(spark, small, "log_lines", scratch_dir, line_jobs.start_log_dedup)
     got = spark.read.parquet(folders.table("kept")).select("line_id", "host", "site", "received_at", "value")
-    ok, msg = oracle.compare_fast(got, oracle.duck(small), reference_sql("streaming_log_dedup"))
+    ok, msg = oracle.compare_fast(got, oracle.duck(small), expected_sql("streaming_log_dedup"))
     assert ok, msg
 
 
@@ -134,7 +134,7 @@ def test_record_export_appends_each_batch_once(spark, small, scratch_dir):
     folders, _ = _run_in_steps(spark, small, "log_lines", scratch_dir, file_jobs.start_request_record_export)
     got = spark.read.schema(file_jobs.RECORD_SCHEMA).option("timestampFormat", file_jobs.JSON_TIMESTAMP_FORMAT).json(
         folders.table("records"))
-    ok, msg = oracle.compare_fast(got, oracle.duck(small), reference_sql("request_record_export_job"))
+    ok, msg = oracle.compare_fast(got, oracle.duck(small), expected_sql("request_record_export_job"))
     assert ok, msg
 
 
