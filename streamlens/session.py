@@ -43,8 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
     folder = tempfile.mkdtemp(prefix="streamlens-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
