@@ -37,7 +37,8 @@ JOBS = {
     "length-tracker": (windowed_jobs.start_post_length_tracker, "1 second", {"interval": int, "lateness": int}),
     "closed-sessions": (session_jobs.start_closed_sessions, "10 seconds",
                         {"gap": int, "max_clicks": int, "lateness": int}),
-    "session-table": (session_jobs.start_session_table, "10 seconds", {"gap": int, "max_clicks": int, "lateness": int}),
+    "session-table": (session_jobs.start_session_table, "10 seconds",
+                      {"gap": int, "max_clicks": int, "lateness": int, "compact_every": int}),
     "post-archive": (archive_jobs.start_post_archive, "1 second", {"quota": int, "interval": int}),
     "text-dump": (archive_jobs.start_post_text_dump, "1 second", {"prefix": str, "suffix": str, "interval": int}),
 }

@@ -24,7 +24,7 @@ from streamlens.operators import logs as log_ops
 from streamlens.operators.sessions import TALLIES, session_clicks
 from streamlens.session import job_folder
 from streamlens.sources.tables import read_log_lines, table_path
-from streamlens.streaming.runner import JobFolders, path_exists, run_until_caught_up, start
+from streamlens.streaming.runner import JobFolders, list_names, path_exists, run_until_caught_up, start
 
 STATE_SCHEMA = StructType(
     [StructField("start_us", LongType()), StructField("end_us", LongType()), StructField("length", LongType()),
@@ -143,30 +143,61 @@ class SessionTable:
     """A table with one row per key holding its latest session, merged after every batch.
 
     Each batch's changed sessions are written under the batch id (rewritten as a
-    whole if the batch is replayed); reading the table keeps, per key, the row of
-    the latest batch, so a key is never duplicated or lost.
+    whole if the batch is replayed). Every ``compact_every`` batches the latest row
+    per key is written as a new base, so reading the table touches one base and at
+    most ``compact_every`` update folders, not the whole history. Reading keeps,
+    per key, the row of the latest batch, so a key is never duplicated or lost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view: str | None = None, gap: int = 1800, interval: int = 10):
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None, gap: int = 1800, interval: int = 10,
+                 compact_every: int = 20):
         self.spark = spark
         self.path = path
         self.view = view
         self.gap = gap
         self.interval = interval
+        self.compact_every = compact_every
+
+    @property
+    def updates_path(self) -> str:
+        return f"{self.path}/updates"
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}/base"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._latest(upto_batch=batch_id).write.mode("overwrite").parquet(f"{self.base_path}/upto={batch_id}")
         if self.view:
             self.snapshot().createOrReplaceTempView(self.view)
 
-    def table(self) -> DataFrame:
+    def _bases(self) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in list_names(self.spark, self.base_path) if n.startswith("upto="))
+
+    def _latest(self, upto_batch: int | None = None) -> DataFrame:
         with_id = StructType(SESSION_SCHEMA.fields + [StructField("batch_id", LongType())])
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], SESSION_SCHEMA)
-        updates = self.spark.read.schema(with_id).parquet(self.path)
-        latest = F.max_by(F.struct(*[F.col(f.name) for f in SESSION_SCHEMA.fields[1:]]),
+        bases = [b for b in self._bases() if upto_batch is None or b < upto_batch]
+        frames = []
+        since = -1
+        if bases:
+            since = bases[-1]
+            frames.append(self.spark.read.schema(with_id).parquet(f"{self.base_path}/upto={since}"))
+        if path_exists(self.spark, self.updates_path):
+            updates = self.spark.read.schema(with_id).parquet(self.updates_path).filter(F.col("batch_id") > since)
+            if upto_batch is not None:
+                updates = updates.filter(F.col("batch_id") <= upto_batch)
+            frames.append(updates)
+        if not frames:
+            return self.spark.createDataFrame([], with_id)
+        rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        latest = F.max_by(F.struct(*[F.col(f.name) for f in SESSION_SCHEMA.fields[1:]] + [F.col("batch_id")]),
                           F.struct("batch_id", "session_start"))
-        return updates.groupBy("ip").agg(latest.alias("_s")).select("ip", "_s.*")
+        return rows.groupBy("ip").agg(latest.alias("_s")).select("ip", "_s.*")
+
+    def table(self) -> DataFrame:
+        return self._latest().drop("batch_id")
 
     def snapshot(self) -> DataFrame:
         """Sessions live at the end of the latest ten-second batch: last request at or after end - gap."""
@@ -179,10 +210,11 @@ class SessionTable:
 
 
 def start_session_table(spark: SparkSession, source: str, folders: JobFolders, gap: int = 1800, max_clicks: int = 10,
-                        view: str | None = None, trigger: dict | None = None, lateness: int = 0):
+                        view: str | None = None, trigger: dict | None = None, lateness: int = 0,
+                        compact_every: int = 20):
     """Merge each key's latest session into a table after every batch; optionally expose the live snapshot as ``view``."""
     rows = session_stream(read_log_lines(spark, source, streaming=True), gap, max_clicks, "latest", lateness)
-    table = SessionTable(spark, folders.table("sessions"), view, gap)
+    table = SessionTable(spark, folders.table("sessions"), view, gap, compact_every=compact_every)
     writer = (
         as_sessions(rows).writeStream.outputMode("update").foreachBatch(table)
         .option("checkpointLocation", folders.checkpoint)

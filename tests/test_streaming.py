@@ -100,7 +100,9 @@ def test_closed_sessions_in_steps(spark, small, scratch_dir):
 
 
 def test_session_table_in_steps(spark, small, scratch_dir):
-    _, table = _run_in_steps(spark, small, "log_lines", scratch_dir, session_jobs.start_session_table)
+    _, table = _run_in_steps(spark, small, "log_lines", scratch_dir, session_jobs.start_session_table, parts=4,
+                             compact_every=2)
+    assert table._bases(), "a compacted base was written"
     latest = session_plans.closed_sessions(spark, small).groupBy("ip").agg(
         F.max_by(F.struct("session_start", "session_end", "session_length", "clickstream", "statuses"),
                  "session_start").alias("s")).select("ip", "s.*")
