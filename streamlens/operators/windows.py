@@ -228,6 +228,8 @@ def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str]
     minimum: a key whose largest value is below ``theta`` trails ``k`` other keys at
     every tick of the chunk, so it cannot be ranked ``<= k`` there. Dropping it is
     exact, and the expansion to ticks then handles a handful of keys per chunk.
+    Because ties break by key, a key whose largest value equals ``theta`` is
+    dropped too when it sorts after the last of the ``k`` keys that set ``theta``.
 
     Returns steps clipped to chunks: ``by..., _a, _b, key, n``.
     """
@@ -242,15 +244,19 @@ def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str]
         F.max(n).alias("_vmax"), F.min(n).alias("_vmin"), F.sum(F.col("_b") - F.col("_a") + 1).alias("_cov")
     )
     stats = stats.withColumn("_vmin", F.when(F.col("_cov") == chunk_ticks, F.col("_vmin")).otherwise(F.lit(0)))
-    w = Window.partitionBy(*by, "_g").orderBy(F.desc("_vmin"))
-    # The k best guaranteed minimums per chunk (cut to k rows before the shuffle);
-    # theta exists only where there are k of them.
-    best = stats.select(*by, "_g", "_vmin", F.row_number().over(w).alias("_r")).filter(F.col("_r") <= k)
-    theta = best.groupBy(*by, "_g").agg(F.min("_vmin").alias("_theta"), F.count(F.lit(1)).alias("_c")).filter(
-        F.col("_c") == k
-    ).select(*by, "_g", "_theta")
+    # The k keys with the best guaranteed minimums, ties by key (cut to k rows before
+    # the shuffle). The k-th of them gives theta and, among keys whose minimum is
+    # exactly theta, the largest chosen key.
+    w = Window.partitionBy(*by, "_g").orderBy(F.desc("_vmin"), F.asc(key))
+    best = stats.select(*by, "_g", key, "_vmin", F.row_number().over(w).alias("_r")).filter(F.col("_r") <= k)
+    theta = best.filter(F.col("_r") == k).select(
+        *by, "_g", F.col("_vmin").alias("_theta"), F.col(key).alias("_kmax")
+    )
+    # Ties break by key, so a key whose largest value equals theta also trails all k
+    # chosen keys when it sorts after the last of them.
+    vmax, th = F.col("_vmax"), F.col("_theta")
     keep = join_on(stats, theta, by + ["_g"], "left").filter(
-        F.col("_theta").isNull() | (F.col("_vmax") >= F.col("_theta"))
+        th.isNull() | (vmax > th) | ((vmax == th) & (F.col(key) <= F.col("_kmax")))
     ).select(*by, "_g", key)
     return join_on(pieces, keep, by + ["_g", key], "left_semi").select(*by, "_a", "_b", key, n)
 
