@@ -24,7 +24,7 @@ from streamlens.llm.words import slices
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 #: Words that a task encodes together, and words that it keeps before it starts a new list.
-TOGETHER, KEPT = 500_000, 1_000_000
+TOGETHER, KEPT = 120_000, 400_000
 
 
 def _joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +34,16 @@ def _joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[numbers] - ends + sizes, sizes)], sizes
 
 
+def token_strings(content: str) -> list[str]:
+    """The string of every token id of a tokenizer file; ids without a token have an empty one."""
+    description = json.loads(content)
+    numbered = description["model"]["vocab"] | {x["content"]: x["id"] for x in description["added_tokens"]}
+    tokens = [""] * (1 + max(numbered.values()))
+    for token, number in numbered.items():
+        tokens[number] = token
+    return tokens
+
+
 class PairMerges:
     """The merges of a tokenizer file (BPE with a word-end suffix), applied through an index of where each pair occurs."""
 
@@ -48,9 +58,6 @@ class PairMerges:
         self.special = special
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.size = 1 + max([*vocabulary.values(), *special.values()])
-        self.tokens = [""] * self.size
-        for token, number in (vocabulary | special).items():
-            self.tokens[number] = token
         splits = [x for x in description["pre_tokenizer"].get("pretokenizers", []) if x["type"] == "Split"]
         cuts = len(splits) == 1 and splits[0]["behavior"] == "Removed" and splits[0]["invert"] and "Lowercase" in str(description["normalizer"])
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"]) if cuts else None
@@ -236,7 +243,7 @@ def decode(rows: DataFrame, tokenizer: str, ids_column: str = "ids", text_column
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(PairMerges(shared.value).tokens)
+        tokens = pa.array(token_strings(shared.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
