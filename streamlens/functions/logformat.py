@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # The combined log format, anchored at both ends. Groups 1-9: ip, ident, user,
 # time, request, status, bytes, referrer, agent.
+# The possessive quantifiers keep matching free of recursion: a client may send thousands of escaped quotes.
 LOG_PATTERN = (
-    r'\A(\S+) (\S+) (\S+) \[([^\]]+)\] "([^"\\]*(?:\\.[^"\\]*)*)" (\d{3}) (\S+) '
-    r'"([^"\\]*(?:\\.[^"\\]*)*)" "([^"\\]*(?:\\.[^"\\]*)*)"\z'
+    r'\A(\S+) (\S+) (\S+) \[([^\]]+)\] "([^"\\]*+(?:\\.[^"\\]*+)*+)" (\d{3}) (\S+) '
+    r'"([^"\\]*+(?:\\.[^"\\]*+)*+)" "([^"\\]*+(?:\\.[^"\\]*+)*+)"\z'
 )
 
 # Group numbers of the fields in LOG_PATTERN.

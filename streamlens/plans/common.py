@@ -32,10 +32,11 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_sql(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns.
 
-    ``{LOG_PATTERN}`` in the file stands for the log-line pattern as a string literal.
+    ``{LOG_PATTERN}`` in the file stands for the log-line pattern as a string literal, without the possessive
+    quantifiers, which DuckDB does not know.
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.replace("{LOG_PATTERN}", "'" + LOG_PATTERN.replace("'", "''") + "'")
+    return text.replace("{LOG_PATTERN}", "'" + LOG_PATTERN.replace("*+", "*").replace("'", "''") + "'")
 
 
 def expected_sql_names() -> list[str]:
