@@ -33,6 +33,13 @@ def test_validity_is_whole_line(spark):
     assert flags == [True, False, False, False, False, False, True]
 
 
+def test_thousands_of_escaped_quotes(spark):
+    request = 'GET /' + '\\"' * 9000 + ' HTTP/1.1'
+    for single_pass in (False, True):
+        row = _parsed(spark, [line(request=request)], single_pass).first()
+        assert row.is_valid and row.request == request and row.status == 200
+
+
 def test_status_classes_and_records(spark):
     codes = [199, 200, 299, 300, 404, 499, 500, 599, 600]
     parsed = _parsed(spark, [line(status=c) for c in codes] + ["garbled"])
