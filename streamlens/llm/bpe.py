@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from streamlens.llm.words import slices
 
 #: White space by Unicode. Python's own split() also cuts at these four control characters.
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 #: Words that a task encodes together, and words that it keeps before it starts a new list.
 TOGETHER, KEPT = 120_000, 400_000
