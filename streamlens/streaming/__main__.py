@@ -6,7 +6,8 @@
 ``--folder`` holds the job's checkpoint and output tables, and a restarted job
 given the same folder resumes where it stopped. Without ``--once`` the job runs
 with a processing-time trigger until stopped; with it, it processes what is there
-and exits.
+and exits; windows that later input may still fill stay open, unless ``--close`` says
+that the input is complete.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ JOBS = {
     "landing": (file_jobs.start_log_landing, "10 seconds", {}),
     "record-export": (file_jobs.start_request_record_export, "10 seconds", {"interval": int}),
     "post-archive-json": (file_jobs.start_post_archive_json, "1 second", {"interval": int}),
-    "log-dedup": (line_jobs.start_log_dedup, "10 seconds", {"horizon": int, "lateness": int}),
+    "log-dedup": (line_jobs.start_log_dedup, "10 seconds", {"horizon": int}),
     "silence-monitor": (line_jobs.start_silence_monitor, "1 second", {"after": int}),
     "referrer-window-counts": (windowed_jobs.start_referrer_window_counts, "1 second",
                                {"window": int, "slide": int, "lateness": int}),
@@ -50,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", required=True)
     parser.add_argument("--folder", required=True)
     parser.add_argument("--once", action="store_true", help="process the available input, then exit")
+    parser.add_argument("--close", action="store_true", help="with --once: publish the windows still open as well")
     known = {}
     for _, _, params in JOBS.values():
         known.update(params)
@@ -68,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.once:
         run_until_caught_up(query)
         flusher = getattr(handle, "job", handle)
-        if flusher is not None and hasattr(flusher, "flush"):
+        if args.close and hasattr(flusher, "flush"):
             flusher.flush()
     else:
         query.awaitTermination()

@@ -11,74 +11,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from streamlens.operators.frames import join_on
 from streamlens.session import job_folder
 from streamlens.sources.tables import LOG_LINES_SCHEMA, read_log_lines, table_path
+from streamlens.streaming.panes import read_blocks, write_blocks
 from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
 
-DEDUP_ROW_SCHEMA = StructType(
-    [StructField("line_id", LongType()), StructField("host", StringType()), StructField("site", StringType()),
-     StructField("ts_us", LongType()), StructField("value", StringType())]
-)
+class LineDedup:
+    """``foreachBatch`` handler that keeps a line unless a copy with its ``line_id`` was kept within ``horizon`` seconds.
 
+    The kept rows are the state: a batch reads ids and arrival times of those that arrived
+    within ``horizon`` of its own rows, from a table partitioned by arrival time. Late rows
+    are kept like others. Copies of an id are compared in one array per id and batch.
+    """
 
-def _dedup_function(horizon: int):
-    horizon_us = horizon * 1_000_000
+    def __init__(self, spark: SparkSession, folders: JobFolders, horizon: int = 7200):
+        self.spark, self.path, self.horizon = spark, folders.table("kept"), horizon
 
-    def update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        horizon, us = self.horizon * 1_000_000, F.unix_micros("received_at")
+        first, last = batch.agg(F.min(us), F.max(us)).first()
+        if first is None:
             return
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("ts_us", kind="mergesort")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for ts in rows["ts_us"].tolist():
-            if last is not None and ts - last <= horizon_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = ts
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) // 1000 + horizon * 1000)
-        kept = rows[keep]
-        if len(kept):
-            yield kept[[f.name for f in DEDUP_ROW_SCHEMA.fields]]
-
-    return update
-
-
-def dedup_stream(lines: DataFrame, horizon: int = 7200, lateness: int = 0) -> DataFrame:
-    """Keep a line unless an earlier kept copy with the same ``line_id`` arrived at most ``horizon`` s before it.
-
-    State per ``line_id`` is the arrival time of its last kept copy, dropped once the
-    watermark is ``horizon`` past it, so the store holds about ``horizon`` seconds of ids.
-    """
-    prepared = lines.select(
-        "line_id", "host", "site", "value", "received_at", F.unix_micros("received_at").alias("ts_us")
-    ).withWatermark("received_at", f"{lateness} seconds")
-    kept = prepared.groupBy("line_id").applyInPandasWithState(
-        _dedup_function(horizon), DEDUP_ROW_SCHEMA, StructType([StructField("last_us", LongType())]), "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return kept.select("line_id", "host", "site", F.timestamp_micros("ts_us").alias("received_at"), "value")
+        kept = read_blocks(self.spark, self.path, LOG_LINES_SCHEMA, (first - horizon) // horizon, (last + horizon) // horizon)
+        arrived = batch.select("line_id", us.alias("_us"), F.lit(False).alias("old")).union(
+            kept.where(F.col("version") < batch_id).select("line_id", us, F.lit(True))
+        )
+        times = arrived.groupBy("line_id").agg(
+            F.array_sort(F.collect_set(F.when(~F.col("old"), F.col("_us")))).alias("new"),
+            F.collect_set(F.when(F.col("old"), F.col("_us"))).alias("old"),
+        )
+        unseen = F.filter("new", lambda t: ~F.exists("old", lambda o: F.abs(t - o) <= horizon))
+        # In order of arrival, each time that is far enough from the last one taken.
+        taken = F.aggregate(unseen, F.array().cast("array<bigint>"), lambda acc, t: F.when(
+            (F.size(acc) == 0) | (t - F.try_element_at(acc, F.lit(-1)) > horizon), F.array_append(acc, t)).otherwise(acc))
+        chosen = times.select("line_id", F.explode(taken).alias("_us"))
+        rows = join_on(batch.withColumn("_us", us), chosen, ["line_id", "_us"], "left_semi").drop("_us")
+        rows = rows.dropDuplicates(["line_id", "received_at"]).select(*[f.name for f in LOG_LINES_SCHEMA.fields])
+        write_blocks(rows, self.path, F.floor(us / horizon), batch_id)
+
+    def result(self) -> DataFrame:
+        return read_blocks(self.spark, self.path, LOG_LINES_SCHEMA).drop("version")
 
 
 def start_log_dedup(spark: SparkSession, source: str, folders: JobFolders, horizon: int = 7200,
-                    trigger: dict | None = None, lateness: int = 0):
+                    trigger: dict | None = None):
     """Land kept access lines in a Parquet table, dropping re-sends within ``horizon`` seconds."""
-    kept = dedup_stream(read_log_lines(spark, source, streaming=True), horizon, lateness)
-    writer = kept.writeStream.format("parquet").option("checkpointLocation", folders.checkpoint).option(
-        "path", folders.table("kept")
-    )
-    return start(writer, trigger)
+    dedup = LineDedup(spark, folders, horizon)
+    stream = read_log_lines(spark, source, streaming=True)
+    return start(stream.writeStream.foreachBatch(dedup).option("checkpointLocation", folders.checkpoint), trigger), dedup
 
 
 def streaming_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay access lines through the streaming dedup and read the kept rows back."""
     folders = JobFolders(job_folder(spark, "log-dedup"))
-    run_until_caught_up(start_log_dedup(spark, table_path(data_dir, "log_lines"), folders))
-    return spark.read.schema(LOG_LINES_SCHEMA).parquet(folders.table("kept")).select(
-        "line_id", "host", "site", "received_at", "value"
-    )
+    query, dedup = start_log_dedup(spark, table_path(data_dir, "log_lines"), folders)
+    run_until_caught_up(query)
+    return dedup.result().select("line_id", "host", "site", "received_at", "value")
 
 
 NOTICE_SCHEMA = StructType(
@@ -97,21 +86,33 @@ def _silence_function(after: int):
                                  "latest_received_us": latest_us, "silent_seconds": (now_ms - last_ms) // 1000}])
             return
         rows = pd.concat(list(frames), ignore_index=True)
-        latest = int(rows["ts_us"].max())
+        latest = int(rows["latest_us"].max())
         if state.exists:
             latest = max(latest, int(state.get[1]))
         state.update((now_ms, latest))
         state.setTimeoutDuration(after * 1000)
-        yield pd.DataFrame([{"kind": "arrival", "noticed_at_ms": now_ms, "lines": len(rows),
+        yield pd.DataFrame([{"kind": "arrival", "noticed_at_ms": now_ms, "lines": int(rows["lines"].sum()),
                              "latest_received_us": latest, "silent_seconds": 0}])
 
     return update
 
 
+def _count_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for all lines of a task: their number and latest arrival."""
+    lines, latest = 0, None
+    for frame in frames:
+        if len(frame):
+            lines += len(frame)
+            latest = max(frame["ts_us"].max(), latest or frame["ts_us"].max())
+    if lines:
+        yield pd.DataFrame({"lines": [lines], "latest_us": [latest]})
+
+
 def silence_notices(lines: DataFrame, after: int = 30) -> DataFrame:
     """An ``arrival`` row per micro-batch with lines, and a ``silence`` row once nothing has
     arrived for more than ``after`` seconds of wall-clock time (a processing-time timeout)."""
-    keyed = lines.select(F.lit("all").alias("_k"), F.unix_micros("received_at").alias("ts_us"))
+    counted = lines.where("received_at is not null").select(F.unix_micros("received_at").alias("ts_us")).mapInPandas(_count_lines, "lines long, latest_us long")
+    keyed = counted.withColumn("_k", F.lit("all"))
     out = keyed.groupBy("_k").applyInPandasWithState(
         _silence_function(after), NOTICE_SCHEMA,
         StructType([StructField("last_ms", LongType()), StructField("latest_us", LongType())]),
@@ -123,10 +124,9 @@ def silence_notices(lines: DataFrame, after: int = 30) -> DataFrame:
     )
 
 
-def stop_when_drained(query, timeout_seconds: int = 300) -> None:
+def stop_when_drained(query) -> None:
     """Stop a processing-time query once it has taken in rows and then run a batch without new ones."""
-    deadline = time.time() + timeout_seconds
-    while time.time() < deadline and query.isActive:
+    while query.isActive:
         progress = query.recentProgress
         if any(p["numInputRows"] > 0 for p in progress) and progress[-1]["numInputRows"] == 0:
             break

@@ -30,12 +30,9 @@ def start(writer, trigger: dict | None, name: str | None = None) -> StreamingQue
     return w.start()
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
+def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an availableNow query to finish and re-raise its error, if any."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 

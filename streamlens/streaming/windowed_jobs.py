@@ -18,15 +18,12 @@ from streamlens.functions.ticks import bucket_index, epoch_seconds, tick_ts
 from streamlens.operators import logs as log_ops
 from streamlens.operators import monitor
 from streamlens.operators import text as text_ops
+from streamlens.operators.frames import running_aggregate
 from streamlens.operators.windows import Measure, sliding_sums, top_k_from_panes
 from streamlens.session import job_folder
 from streamlens.sources.tables import read_log_lines, read_posts, table_path
 from streamlens.streaming.panes import PaneTableJob
-from streamlens.streaming.runner import JobFolders, path_exists, run_until_caught_up, start
-
-def _max_us():
-    """Latest arrival in a group, epoch microseconds."""
-    return F.max(F.unix_micros("received_at")).alias("_max_us")
+from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
 
 
 def _in_ticks(df: DataFrame, lo: int, hi: int, slide: int, tick: str = "window_end") -> DataFrame:
@@ -70,7 +67,7 @@ def _referrer_panes(slide: int):
     def to_panes(batch: DataFrame) -> DataFrame:
         hits = log_ops.referrer_hits(log_ops.parse_access_log(batch))
         return hits.groupBy("referrer", bucket_index("received_at", slide).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), _max_us()
+            F.count(F.lit(1)).alias("_n")
         )
 
     return to_panes
@@ -78,15 +75,15 @@ def _referrer_panes(slide: int):
 
 def start_referrer_window_counts(spark: SparkSession, source: str, folders: JobFolders, window: int = 300,
                                  slide: int = 1, trigger: dict | None = None, lateness: int = 0):
-    """Append each complete window's referrer counts once; windows still open stay unpublished."""
+    """Publish each complete window's referrer counts; windows still open stay unpublished."""
     span = window // slide
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
-        counts = sliding_sums(panes.drop("_max_us"), ["referrer"], [Measure("n", "_n")], window, slide)
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
+        counts = sliding_sums(panes, ["referrer"], [Measure("n", "_n")], window, slide)
         return _in_ticks(counts, lo, hi, slide).select("window_end", "referrer", "n")
 
     job = PaneTableJob(spark, folders, slide, span + 1, _referrer_panes(slide), publish,
-                       end_tick=lambda last_pane, final: final, lateness=lateness)
+                       end_tick=lambda last_pane, final: final, tick=bucket_index("window_end", slide), lateness=lateness)
     stream = read_log_lines(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job
 
@@ -102,12 +99,12 @@ def start_referrer_ranking(spark: SparkSession, source: str, folders: JobFolders
     """Publish each tick's top ``k`` referrers once the tick is final."""
     span = window // slide
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
-        ranked = top_k_from_panes(panes.drop("_max_us"), "referrer", k, window, slide)
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
+        ranked = top_k_from_panes(panes, "referrer", k, window, slide)
         return _in_ticks(ranked, lo, hi, slide).select("window_end", "rank", "referrer", "n")
 
     job = PaneTableJob(spark, folders, slide, span + 1, _referrer_panes(slide), publish,
-                       end_tick=lambda last_pane, final: last_pane + span, lateness=lateness)
+                       end_tick=lambda last_pane, final: last_pane + span, tick=bucket_index("window_end", slide), lateness=lateness)
     stream = read_log_lines(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job
 
@@ -133,10 +130,7 @@ ALARM_SCHEMA = StructType(
 
 def _status_panes(slide: int):
     def to_panes(batch: DataFrame) -> DataFrame:
-        parsed = log_ops.parse_access_log(batch)
-        panes = monitor.status_panes(parsed, (), "received_at", slide)
-        latest = batch.groupBy(bucket_index("received_at", slide).alias("pane")).agg(_max_us())
-        return panes.join(latest, "pane")
+        return monitor.status_panes(log_ops.parse_access_log(batch), (), "received_at", slide)
 
     return to_panes
 
@@ -155,14 +149,14 @@ def _dense_totals(spark: SparkSession, panes: DataFrame, lo: int, hi: int, windo
 
 def start_status_totals(spark: SparkSession, source: str, folders: JobFolders, window: int = 300, slide: int = 1,
                         trigger: dict | None = None, lateness: int = 0):
-    """Append each complete tick's dense success/failure totals once."""
+    """Publish each complete tick's dense success/failure totals."""
     span = window // slide
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
         return _dense_totals(spark, panes, lo, hi, window, slide).select("window_end", "success", "failure", "pane_rows")
 
     job = PaneTableJob(spark, folders, slide, span + 1, _status_panes(slide), publish,
-                       end_tick=lambda last_pane, final: final, lateness=lateness)
+                       end_tick=lambda last_pane, final: final, tick=bucket_index("window_end", slide), lateness=lateness)
     stream = read_log_lines(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job
 
@@ -175,7 +169,7 @@ def streaming_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_error_rate_alarms(spark: SparkSession, source: str, folders: JobFolders, window: int = 300, slide: int = 1,
                             min_requests: int = 100, threshold: float = 0.5, cooldown: int = 1800,
                             stall_after: int = 30, trigger: dict | None = None, lateness: int = 0):
-    """Per-tick totals, health, throttled alarms and stall notices, published once per tick.
+    """Per-tick totals, health, throttled alarms and stall notices.
 
     The last alarm and the last change of the total carry over between batches
     through the published rows, which live in the job's folder next to its
@@ -184,17 +178,17 @@ def start_error_rate_alarms(spark: SparkSession, source: str, folders: JobFolder
     span = window // slide
     jobs: list[PaneTableJob] = []
 
-    def prior(batch_id: int):
-        last = jobs[0].published(ALARM_SCHEMA, batch_id).agg(
+    def prior(lo: int):
+        last = jobs[0].before(ALARM_SCHEMA, lo, cooldown // slide + 1).agg(
             F.max(F.when(F.col("action") == "alarm", epoch_seconds("window_end"))).alias("alarm"),
             F.max_by(epoch_seconds("window_end") - F.col("idle_seconds"), F.col("window_end")).alias("change"),
         ).first()
         return last["alarm"], last["change"]
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
         totals = _dense_totals(spark, panes, lo, hi, window, slide, with_previous=True)
         health = monitor.error_health(totals, min_requests, threshold)
-        last_alarm, last_change = prior(batch_id)
+        last_alarm, last_change = prior(lo)
         priors = None
         if last_alarm is not None:
             priors = spark.createDataFrame([(int(last_alarm),)], "_k long")
@@ -204,7 +198,7 @@ def start_error_rate_alarms(spark: SparkSession, source: str, folders: JobFolder
         return stalls.select(*[f.name for f in ALARM_SCHEMA.fields])
 
     job = PaneTableJob(spark, folders, slide, span + 2, _status_panes(slide), publish,
-                       end_tick=lambda last_pane, final: last_pane + 1, lateness=lateness)
+                       end_tick=lambda last_pane, final: last_pane + 1, tick=bucket_index("window_end", slide), lateness=lateness)
     jobs.append(job)
     stream = read_log_lines(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job
@@ -238,15 +232,15 @@ def start_trending_tags_and_words(spark: SparkSession, source: str, folders: Job
             "kind", F.when(F.col("token").startswith("#"), F.lit("hashtag")).otherwise(F.lit("word"))
         )
         return kinded.groupBy("kind", "token", bucket_index("received_at", slide).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), _max_us()
+            F.count(F.lit(1)).alias("_n")
         )
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
-        ranked = top_k_from_panes(panes.drop("_max_us"), "token", k, window, slide, by=["kind"])
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
+        ranked = top_k_from_panes(panes, "token", k, window, slide, by=["kind"])
         return _in_ticks(ranked, lo, hi, slide).select("window_end", "kind", "rank", "token", "n")
 
     job = PaneTableJob(spark, folders, slide, span + 1, to_panes, publish,
-                       end_tick=lambda last_pane, final: last_pane + span, lateness=lateness)
+                       end_tick=lambda last_pane, final: last_pane + span, tick=bucket_index("window_end", slide), lateness=lateness)
     stream = read_posts(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job
 
@@ -265,17 +259,15 @@ def start_post_length_tracker(spark: SparkSession, source: str, folders: JobFold
     def to_panes(batch: DataFrame) -> DataFrame:
         posts = text_ops.posts_only(batch)
         return posts.groupBy(bucket_index("received_at", interval).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_n"), F.max(utf16_length("text")).alias("_m"), _max_us()
+            F.count(F.lit(1)).alias("_n"), F.max(utf16_length("text")).alias("_m")
         )
 
-    def publish(panes: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
-        row = jobs[0].published(TRACKER_SCHEMA, batch_id).agg(F.max("total"), F.max("max_length")).first()
-        total0, max0 = (row[0] or 0), row[1]
+    def publish(panes: DataFrame, lo: int, hi: int) -> DataFrame:
+        last = jobs[0].last_before(TRACKER_SCHEMA, lo)
+        total0, max0 = (last["total"], last["max_length"]) if last else (0, None)
         buckets = panes.groupBy("pane").agg(F.sum("_n").alias("_n"), F.max("_m").alias("_m")).filter(
             (F.col("pane") + 1).between(lo, hi)
         )
-        from streamlens.operators.frames import running_aggregate
-
         run = running_aggregate(buckets, "pane", {"total": ("_n", "sum"), "max_length": ("_m", "max")})
         max_length = F.col("max_length") if max0 is None else F.greatest(F.col("max_length"), F.lit(max0))
         return run.select(
@@ -285,7 +277,7 @@ def start_post_length_tracker(spark: SparkSession, source: str, folders: JobFold
         )
 
     job = PaneTableJob(spark, folders, interval, 1, to_panes, publish,
-                       end_tick=lambda last_pane, final: last_pane + 1, lateness=lateness)
+                       end_tick=lambda last_pane, final: last_pane + 1, tick=bucket_index("batch_end", interval), lateness=lateness)
     jobs.append(job)
     stream = read_posts(spark, source, streaming=True)
     return _launch(spark, stream, job, trigger, None), job

@@ -110,8 +110,8 @@ def test_session_table_in_steps(spark, small, scratch_dir):
 
 
 def test_dedup_in_steps(spark, small, scratch_dir):
-    folders, _ = _run_in_steps(spark, small, "log_lines", scratch_dir, line_jobs.start_log_dedup)
-    got = spark.read.parquet(folders.table("kept")).select("line_id", "host", "site", "received_at", "value")
+    _, dedup = _run_in_steps(spark, small, "log_lines", scratch_dir, line_jobs.start_log_dedup)
+    got = dedup.result().select("line_id", "host", "site", "received_at", "value")
     ok, msg = oracle.compare_fast(got, oracle.duck(small), expected_sql("streaming_log_dedup"))
     assert ok, msg
 
@@ -157,3 +157,31 @@ def test_quota_keeps_whole_seconds_through_the_first_above(spark, scratch_dir):
     kept = archive.job.result(archive_jobs.KEPT_SCHEMA)
     assert kept.count() == 1005
     assert len([n for n in os.listdir(folders.table("archive")) if n.startswith("batch_ms=")]) == 3
+
+
+def _by_row_position(table_file: str, parts: int):
+    """Pieces of a table whose rows alternate, so that rows of one second come in several of them."""
+    table = pq.read_table(table_file)
+    return [table.take(list(range(k, len(table), parts))) for k in range(parts)]
+
+
+def test_late_rows_and_flushes_leave_the_batch_result(spark, small, scratch_dir, monkeypatch):
+    source, folders = os.path.join(scratch_dir, "posts"), JobFolders(os.path.join(scratch_dir, "tracker"))
+    os.makedirs(source)
+    for k, piece in enumerate(_by_row_position(os.path.join(small, "feed_posts.parquet"), 2)):
+        pq.write_table(piece, os.path.join(source, f"{k}.parquet"))
+        query, job = windowed_jobs.start_post_length_tracker(spark, source, folders)
+        run_until_caught_up(query)
+        job.flush()
+    _same(job.result(windowed_jobs.TRACKER_SCHEMA), post_plans.post_length_tracker(spark, small))
+    monkeypatch.setitem(globals(), "_cuts", _by_row_position)
+    _, job = _run_in_steps(spark, small, "log_lines", scratch_dir, windowed_jobs.start_referrer_ranking, parts=2)
+    job.flush()
+    _same(job.result(windowed_jobs.RANKING_SCHEMA), windowed.top_referrers(spark, small))
+
+
+def test_dedup_keeps_every_late_line(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setitem(globals(), "_cuts", _by_row_position)
+    _, dedup = _run_in_steps(spark, small, "log_lines", scratch_dir, line_jobs.start_log_dedup, parts=2)
+    lines = spark.read.parquet(os.path.join(small, "log_lines.parquet"))
+    assert dedup.result().select("line_id").distinct().count() == lines.select("line_id").distinct().count()
