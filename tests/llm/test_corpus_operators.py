@@ -85,6 +85,18 @@ def test_near_duplicates(spark, docs):
     assert neardup.near_duplicate_classes(empty(spark, docs)).count() == 0
 
 
+def test_copies_that_are_only_like_their_original_share_its_class(spark):
+    base, rng = prose(11, 300).split(), random.Random(12)
+    rows = [(100, " ".join(base))]
+    for k in [*range(100), *range(101, 201)]:
+        copy = list(base)
+        for at in rng.sample(range(5, 295, 10), 5):
+            copy[at] = f"edit{k}"
+        rows.append((k, " ".join(copy)))
+    classes = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(classes) == 201 and {r.class_id for r in classes} == {0}
+
+
 def test_samples_agree_as_often_as_weighted_jaccard():
     rng = np.random.default_rng(3)
     shingles = rng.integers(0, 1 << 54, 300, np.uint64)
