@@ -146,6 +146,13 @@ def test_benchmark_items_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 2)} and len(found) == 2
 
 
+def test_short_benchmark_items_are_found_in_long_texts(spark):
+    items = [(k, prose(1000 + k, 5 + k % 4)) for k in range(80)]
+    rows = [(k, f"{prose(2000 + k, 150 + k)} {text} {prose(3000 + k, 200)}") for k, text in items]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(k, k, 1.0) for k in range(80)]
+
+
 def test_bpe_equals_library_and_decodes(spark):
     content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     library = Tokenizer.from_str(content)
