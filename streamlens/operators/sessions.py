@@ -117,7 +117,7 @@ def closed_sessions(clicks: DataFrame, gap: int = 1800, max_clicks: int = 10) ->
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
         F.col("session_length").cast("long").alias("session_length"),
-        F.coalesce(F.col("clickstream"), F.array().cast("array<string>")).alias("clickstream"),
+        F.coalesce(F.col("clickstream"), F.array().cast(urls.schema["clickstream"].dataType)).alias("clickstream"),
         _statuses().alias("statuses"),
     )
 

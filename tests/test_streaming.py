@@ -92,10 +92,9 @@ def test_length_tracker_in_steps(spark, small, scratch_dir):
 
 
 def test_closed_sessions_in_steps(spark, small, scratch_dir):
-    folders, _ = _run_in_steps(spark, small, "log_lines", scratch_dir, session_jobs.start_closed_sessions)
-    got = spark.read.schema(session_jobs.SESSION_SCHEMA).parquet(folders.table("closed"))
+    _, store = _run_in_steps(spark, small, "log_lines", scratch_dir, session_jobs.start_closed_sessions)
     con = oracle.duck(small)
-    ok, msg = oracle.compare_fast(got, con, expected_sql("streaming_closed_sessions"))
+    ok, msg = oracle.compare_fast(store.closed(), con, expected_sql("streaming_closed_sessions"))
     assert ok, msg
 
 
@@ -165,6 +164,19 @@ def _by_row_position(table_file: str, parts: int):
     return [table.take(list(range(k, len(table), parts))) for k in range(parts)]
 
 
+def test_late_requests_count_in_their_sessions(spark, small, scratch_dir):
+    source, folders = os.path.join(scratch_dir, "lines"), JobFolders(os.path.join(scratch_dir, "sessions"))
+    os.makedirs(source)
+    for k, piece in enumerate(_by_row_position(os.path.join(small, "log_lines.parquet"), 3)):
+        pq.write_table(piece, os.path.join(source, f"{k}.parquet"))
+        query, table = session_jobs.start_session_table(spark, source, folders)
+        run_until_caught_up(query)
+    ok, msg = oracle.compare_fast(table.store.closed(), oracle.duck(small), expected_sql("streaming_closed_sessions"))
+    assert ok, msg
+    ok, msg = oracle.compare_fast(table.table(), oracle.duck(small), expected_sql("session_table_upsert"))
+    assert ok, msg
+
+
 def test_late_rows_and_flushes_leave_the_batch_result(spark, small, scratch_dir, monkeypatch):
     source, folders = os.path.join(scratch_dir, "posts"), JobFolders(os.path.join(scratch_dir, "tracker"))
     os.makedirs(source)
