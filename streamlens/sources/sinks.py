@@ -7,7 +7,7 @@ overwrites its own output instead of adding a second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import bucket_index
@@ -86,13 +86,15 @@ def publish(df: DataFrame, sink: str, checkpoint: str, interval: str = "1 second
     return writer.format(sink).option("path", table).start()
 
 
-def place_named_outputs(staged: str, out: str, first_ms: int, last_ms: int, step_ms: int, prefix: str,
-                        suffix: str) -> None:
+def place_named_outputs(spark: SparkSession, staged: str, out: str, first_ms: int, last_ms: int, step_ms: int,
+                        prefix: str, suffix: str, part: str = "") -> None:
     """Give every batch from ``first_ms`` to ``last_ms`` an output folder ``prefix-<ms>.suffix``.
 
-    Batches staged as ``batch_ms=<ms>`` folders are moved there; batches without
-    rows get an empty output. Outputs that already exist are left as they are, so a
-    repeated call writes nothing twice. Works on local or mounted file systems.
+    Batches staged as ``batch_ms=<ms>`` folders are moved there, or to the folder
+    ``part`` inside, so that later calls with another part add to an output. Batches
+    without any output get an empty one. What already exists is left as it is, so a
+    repeated call writes nothing twice. Tasks share the work, on a file system that is
+    local or mounted on every machine.
     """
     import os
 
@@ -102,16 +104,20 @@ def place_named_outputs(staged: str, out: str, first_ms: int, last_ms: int, step
         raise NotImplementedError("named text outputs are placed on a local or mounted file system")
     out_dir, staged_dir = local_dir(out), local_dir(staged)
     os.makedirs(out_dir, exist_ok=True)
-    for ms in range(first_ms, last_ms + 1, step_ms):
-        target = os.path.join(out_dir, f"{prefix}-{ms}.{suffix}")
-        if os.path.exists(target):
-            continue
-        source = os.path.join(staged_dir, f"batch_ms={ms}")
-        if os.path.isdir(source):
-            os.rename(source, target)
-        else:
-            os.makedirs(target)
-            open(os.path.join(target, "part-00000"), "w").close()
+
+    def place(batches) -> None:
+        for (ms,) in batches:
+            output = os.path.join(out_dir, f"{prefix}-{ms}.{suffix}")
+            target = os.path.join(output, part) if part else output
+            source = os.path.join(staged_dir, f"batch_ms={ms}")
+            if os.path.isdir(source) and not os.path.exists(target):
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                os.rename(source, target)
+            elif not os.path.exists(output):
+                os.makedirs(target)
+                open(os.path.join(target, "part-00000"), "w").close()
+
+    spark.range(first_ms, last_ms + 1, step_ms).foreachPartition(place)
 
 
 def dump_text(df: DataFrame, path: str, prefix: str, suffix: str, interval: int = 1, ts: str = "received_at",
@@ -127,4 +133,4 @@ def dump_text(df: DataFrame, path: str, prefix: str, suffix: str, interval: int
         return
     staged = f"{path}/_staged"
     rows.write.mode("overwrite").partitionBy("batch_ms").text(staged)
-    place_named_outputs(staged, path, bounds[0], bounds[1], interval * 1000, prefix, suffix)
+    place_named_outputs(df.sparkSession, staged, path, bounds[0], bounds[1], interval * 1000, prefix, suffix)

@@ -164,6 +164,25 @@ def _by_row_position(table_file: str, parts: int):
     return [table.take(list(range(k, len(table), parts))) for k in range(parts)]
 
 
+def test_late_posts_reach_the_archive_and_the_dump(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "posts")
+    steps = [[(1, 0.1, "a"), (2, 1.1, "b"), (3, 4.1, "c")], [(4, 1.2, "late"), (5, 4.2, "d"), (6, 5.1, "e")]]
+    for rows in steps:
+        post_frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        query, archive = archive_jobs.start_post_archive(spark, source, JobFolders(os.path.join(scratch_dir, "archive")), quota=1)
+        run_until_caught_up(query)
+        archive.job.flush()
+        folders = JobFolders(os.path.join(scratch_dir, "dump"))
+        query, dump = archive_jobs.start_post_text_dump(spark, source, folders)
+        run_until_caught_up(query)
+    assert sorted(r.text for r in archive.job.result(archive_jobs.KEPT_SCHEMA).collect()) == ["a", "b", "late"]
+    assert sorted(r.value for r in spark.read.text(archive.archive).collect()) == ["a", "b", "late"]
+    assert sorted(r.text for r in dump.result().collect()) == ["a", "b", "c", "d", "e", "late"]
+    outputs = sorted(os.listdir(folders.table("dump")))
+    texts = [sorted(r.value for r in spark.read.text(os.path.join(folders.table("dump"), name)).collect()) for name in outputs]
+    assert texts == [["a"], ["b", "late"], [], [], ["c", "d"], ["e"]]
+
+
 def test_late_requests_count_in_their_sessions(spark, small, scratch_dir):
     source, folders = os.path.join(scratch_dir, "lines"), JobFolders(os.path.join(scratch_dir, "sessions"))
     os.makedirs(source)
