@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.bpe import decode, encode
 from streamlens.llm.decontaminate import contaminated
+from streamlens.llm.importance import importance_ranks
 from streamlens.llm.licenses import scan_licenses
 from streamlens.llm.neardup import near_duplicate_classes
 from streamlens.llm.pseudonyms import pseudonymize
@@ -18,6 +19,7 @@ from streamlens.llm.sharding import shuffle_into_shards
 from streamlens.llm.topk import exact_top_k, quantize
 from streamlens.llm.toxicity import score_toxicity, train_chain
 from streamlens.llm.urls import judge_urls
+from streamlens.llm.vantage import nearest_by_cosine
 
 #: Hosts and path prefixes with whether they are allowed.
 URL_RULES = {"com/": True, "example.com/en/": False, "www.example.com/en/": True, "net/es/": False, "net/fr/": False}
@@ -108,3 +110,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms, and how many values were."""
     return pseudonymize(read(spark, data_dir, "documents"), pseudonym_key(), count_column="n_replaced")
+
+
+def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark texts, and the quarter of the longer ones drawn by that."""
+    return importance_ranks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine of every vector whose id is divisible by 50."""
+    return nearest_by_cosine(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -55,6 +55,20 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         start = end
 
 
+def word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all words in a row, the length of each, and for each text the offset of its first word (with the total at the end)."""
+    data, offsets = utf8(texts)
+    letters = _LETTER[data]
+    inside = letters != 0
+    begins, closes = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    first, last = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0] - 1
+    begins[first], closes[last] = inside[first], inside[last]
+    starts = np.flatnonzero(begins)
+    return letters[inside], np.flatnonzero(closes) + 1 - starts, np.searchsorted(starts, offsets)
+
+
 def word_hashes(texts: pa.Array, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the offset of its first word (with the total at the end).
 
