@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.ticks import hour_start
 from streamlens.operators import reports
 from streamlens.operators import text as ops
+from streamlens.operators import threads
 from streamlens.operators.windows import batch_counts, running_totals, sliding_counts, sliding_top_k
 from streamlens.plans.common import feed_posts, stop_words
 
@@ -120,3 +121,8 @@ def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
     return reports.heavy_hitters(tags, "token", share=0.001, max_error=0.0005).select(
         F.col("item").alias("hashtag"), "approx_n"
     )
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discussions: posts joined by replies through any number of steps."""
+    return threads.reply_threads(posts(spark, data_dir))

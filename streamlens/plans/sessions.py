@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import logs as ops
 from streamlens.operators import sessions
+from streamlens.operators.flows import transitions
 from streamlens.plans.common import parsed_logs
 
 GAP, MAX_CLICKS = 1800, 10
@@ -55,3 +56,8 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live client sessions at every ten-second tick."""
     return sessions.live_session_counts(clicks(spark, data_dir), GAP, 10, MAX_CLICKS)
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often clients went from one URL straight to the next within a session."""
+    return transitions(ops.request_urls(parsed_logs(spark, data_dir)), "url", gap=GAP)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import logformat as lf
 from streamlens.operators import logs as ops
 from streamlens.operators import monitor
+from streamlens.operators.incidents import incident_report
 from streamlens.operators.windows import sliding_counts, sliding_top_k
 from streamlens.plans.common import parsed_logs
 
@@ -121,3 +122,8 @@ def error_rate_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return stalls.select(
         "window_end", "success", "failure", "pane_rows", "ratio", "health", "action", "idle_seconds", "stalled"
     )
+
+
+def site_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's incidents: when its error ratio was in breach, how much failed, who was hit and which URL failed most."""
+    return incident_report(parsed_logs(spark, data_dir), ["site"], WINDOW)
