@@ -16,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from streamlens.streaming import archive_jobs, file_jobs, line_jobs, session_jobs, windowed_jobs
+from streamlens.streaming import archive_jobs, file_jobs, line_jobs, post_table, rollup, session_jobs, session_queries, windowed_jobs
 from streamlens.streaming.runner import JobFolders, run_until_caught_up
 
 JOBS = {
@@ -40,6 +40,10 @@ JOBS = {
                         {"gap": int, "max_clicks": int, "lateness": int}),
     "session-table": (session_jobs.start_session_table, "10 seconds",
                       {"gap": int, "max_clicks": int, "lateness": int, "compact_every": int}),
+    "session-query": (session_queries.start_session_query, "10 seconds",
+                      {"sql": str, "gap": int, "max_clicks": int, "lateness": int}),
+    "traffic-rollup": (rollup.start_traffic_rollup, "10 seconds", {"block_ids": int}),
+    "current-posts": (post_table.start_current_posts, "10 seconds", {"block_ids": int}),
     "post-archive": (archive_jobs.start_post_archive, "1 second", {"quota": int, "interval": int}),
     "text-dump": (archive_jobs.start_post_text_dump, "1 second", {"prefix": str, "suffix": str, "interval": int}),
 }

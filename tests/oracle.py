@@ -39,7 +39,7 @@ def _norm_value(v):
             ts = ts.tz_localize("UTC")
         return int(ts.value // 1000)
     if isinstance(v, float):
-        return round(v, 6)
+        return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, dict):
         return tuple(_norm_value(x) for x in v.values())
     if hasattr(v, "asDict"):

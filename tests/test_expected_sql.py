@@ -16,7 +16,7 @@ from streamlens.plans.common import expected_sql, expected_sql_names
 
 MODULES = ["plans.logs", "plans.windowed", "plans.reports", "plans.sessions", "plans.posts",
            "streaming.file_jobs", "streaming.line_jobs", "streaming.windowed_jobs", "streaming.session_jobs",
-           "streaming.archive_jobs"]
+           "streaming.archive_jobs", "streaming.session_queries", "streaming.post_table", "streaming.rollup"]
 
 
 def query_function(name: str):
