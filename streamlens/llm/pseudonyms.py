@@ -11,7 +11,7 @@ FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
 #: What is looked for, in order of preference where two could start at one place.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?:AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,}\"?)(?![A-Za-z0-9])",
     "date": r"(?<![0-9.-])[12][0-9]{3}-[01][0-9]-[0-3][0-9](?![0-9-])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
@@ -92,16 +92,17 @@ def pseudonym(found: Column, key: str) -> Column:
     # Names of mailboxes and secrets: every letter and digit moves by a keyed hash of the whole, within its kind.
     head = F.regexp_extract(found, r"\A(?:AKIA|\w+\s?[=:]\s?\"?)", 0)
     hidden = F.when(is_a("email"), F.substring_index(found, "@", 1)).otherwise(F.substring(found, F.length(head) + 1, F.length(found)))
-    whole = F.lower(found)
 
-    def moved_character(x: Column, k: Column) -> Column:
+    def moved_character(whole: Column, x: Column, k: Column) -> Column:
         def move(first: str, count: int) -> Column:
             step = _keyed(key, whole, k, F.lit(count - 1)) + 1
             return F.char(F.pmod(F.ascii(x) - ord(first) + step, F.lit(count)) + ord(first))
 
         return F.when(x.rlike("[0-9]"), move("0", 10)).when(x.rlike("[a-z]"), move("a", 26)).when(x.rlike("[A-Z]"), move("A", 26)).otherwise(x)
 
-    shifted = F.array_join(F.transform(F.split(hidden, ""), moved_character), "")
+    # An array of one digest, so that the whole is hashed once and not for every character.
+    digest = F.array(F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 256))
+    shifted = F.array_join(F.get(F.transform(digest, lambda whole: F.transform(F.split(hidden, ""), lambda x, k: moved_character(whole, x, k))), 0), "")
     return (
         F.when(is_a("email"), F.concat(shifted, F.lit("@"), F.substring_index(found, "@", -1)))
         .when(is_a("secret"), F.concat(head, shifted))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ def tokenizer_content(folder: str | None = None) -> str:
 
 
 def pseudonym_key() -> str:
-    """The key that links and undoes pseudonyms; set PSEUDONYM_KEY to one of your own."""
-    return os.environ.get("PSEUDONYM_KEY", "streamlens")
+    """The key that links and undoes pseudonyms: PSEUDONYM_KEY, or a new one that nobody knows, which links values within this run only."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
