@@ -97,6 +97,29 @@ def test_copies_that_are_only_like_their_original_share_its_class(spark):
     assert len(classes) == 201 and {r.class_id for r in classes} == {0}
 
 
+def test_near_duplicates_of_all_pairs(spark):
+    """Groups of edited copies, some around an original and some in a chain, and texts that share a long passage only."""
+    rng, rows, passage = random.Random(21), [], prose(22, 80).split()
+
+    def edited(text, edits):
+        text = list(text)
+        for at in rng.sample(range(len(text)), edits):
+            text[at] = f"edit{rng.randrange(10**9)}"
+        return text
+
+    for group in range(60):
+        text = prose(100 + group, 150).split()
+        for k in range(rng.choice([2, 3, 5, 20])):
+            rows.append(edited(text, 1) if group % 2 else (text := edited(text, 1)))
+    rows += [passage + prose(1000 + k, 70).split() for k in range(300)]
+    rng.shuffle(rows)
+    shingles = [{tuple(r[k : k + 5]) for k in range(len(r) - 4)} for r in rows]
+    pairs = [(a, b) for a, b in itertools.combinations(range(len(rows)), 2) if len(shingles[a] & shingles[b]) >= 0.85 * len(shingles[a] | shingles[b])]
+    classes = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string")).collect()}
+    assert len(pairs) > 300 and sum(classes[a] == classes[b] for a, b in pairs) >= 0.97 * len(pairs)
+    assert all(len(shingles[a] & shingles[c]) > 0 for a, c in classes.items()) and sum(a == c for a, c in classes.items()) >= 300
+
+
 def test_samples_agree_as_often_as_weighted_jaccard():
     rng = np.random.default_rng(3)
     shingles = rng.integers(0, 1 << 54, 300, np.uint64)
@@ -178,6 +201,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [found[k].text for k in (3, 4, 5, 6)] == [None, "", "no data 12", "x" * 300_000] and found[3].n == 0
 
 
+def test_pseudonyms_of_very_long_values(spark):
+    """The mail address and the secrets are made up for the test."""
+    labels, secret = ".a" * 20_000, "Ab3_" * 75_000
+    rows = [(1, f"write to x@b{labels} now"), (2, f"token={secret} end"), (3, f"password: {secret}"), (4, "x@" + "a." * 20_000)]
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id int, text string"), "key").collect()}
+    assert found[1].endswith(f"@b{labels} now") and not found[1].startswith("write to x@")
+    assert len(found[2]) == len(rows[1][1]) and found[2].endswith(" end") and sum(a == b for a, b in zip(found[2], rows[1][1])) < 0.3 * len(secret)
+    assert found[2][6:16] != found[2][10:20] and len(found[3]) == len(rows[2][1])
+
+
 def test_permutation_covers_every_date(spark):
     left, right = pseudonyms.DAY_FACTORS
     moved = spark.range(left * right).select(pseudonyms.permute(F.col("id"), F.lit(left), F.lit(right), "key", F.lit("date")).alias("x"))
