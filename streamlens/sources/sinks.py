@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import bucket_index
-from streamlens.operators.logs import parse_access_log
+from streamlens.operators.logs import split_valid
 
 # Microsecond timestamps keep JSON output lossless (Spark's default stops at milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -20,18 +20,14 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_split(lines: DataFrame, out_dir: str, value: str = "value") -> tuple[str, str]:
     """Write valid lines, parsed, to the main table and invalid lines unchanged to the quarantine.
 
-    One pass over the input: each row is tagged with its table and the write is
-    partitioned by the tag, so every row lands in exactly one of the two folders
-    and the log pattern runs once per row. The quarantine folder keeps the input
-    columns as they were (its parse columns are all null).
+    Each row lands in exactly one of the two, and each table has just its own columns.
 
     Returns ``(main table path, quarantine table path)``.
     """
-    tagged = parse_access_log(lines, value, single_pass=True).withColumn(
-        "table", F.when(F.col("is_valid"), F.lit("main")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
-    return f"{out_dir}/table=main", f"{out_dir}/table=quarantine"
+    valid, invalid = split_valid(lines, value)
+    valid.write.mode("errorifexists").parquet(f"{out_dir}/main")
+    invalid.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return f"{out_dir}/main", f"{out_dir}/quarantine"
 
 
 def append_json(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):

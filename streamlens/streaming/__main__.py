@@ -66,18 +66,19 @@ def main(argv: list[str] | None = None) -> None:
     options = {k: getattr(args, k) for k in params if getattr(args, k) is not None}
     spark = SparkSession.builder.appName(f"streamlens-{args.job}").getOrCreate()
     trigger = None if args.once else {"processingTime": every}
+    if args.job == "post-archive":
+        options["stop"] = True
     started = start_fn(spark, args.source, JobFolders(args.folder), trigger=trigger, **options)
     query, handle = started if isinstance(started, tuple) else (started, None)
-    if args.job == "post-archive" and not args.once:
-        archive_jobs.stop_after_quota(query, handle)
-        return
-    if args.once:
+    if args.job == "post-archive":
+        archive_jobs.run_until_quota(query)
+    elif args.once:
         run_until_caught_up(query)
-        flusher = getattr(handle, "job", handle)
-        if args.close and hasattr(flusher, "flush"):
-            flusher.flush()
     else:
         query.awaitTermination()
+    flusher = getattr(handle, "job", handle)
+    if args.once and args.close and hasattr(flusher, "flush") and not getattr(handle, "quota_passed", False):
+        flusher.flush()
 
 
 if __name__ == "__main__":

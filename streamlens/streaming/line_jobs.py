@@ -9,49 +9,67 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from streamlens.operators.frames import join_on
 from streamlens.session import job_folder
 from streamlens.sources.tables import LOG_LINES_SCHEMA, read_log_lines, table_path
 from streamlens.streaming.panes import read_blocks, write_blocks
 from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
 
+
+#: Every distinct arrival, and whether it was kept when it came in.
+ARRIVALS_SCHEMA = StructType([*LOG_LINES_SCHEMA.fields, StructField("kept", BooleanType())])
+#: Arrivals that late lines have changed from kept to dropped or back.
+REVISED_SCHEMA = StructType([StructField("line_id", LongType()), StructField("us", LongType()), StructField("kept", BooleanType())])
+
+
 class LineDedup:
-    """``foreachBatch`` handler that keeps a line unless a copy with its ``line_id`` was kept within ``horizon`` seconds.
+    """``foreachBatch`` handler that keeps a line unless a copy with its ``line_id`` was kept at most ``horizon`` seconds before.
 
-    The kept rows are the state: a batch reads ids and arrival times of those that arrived
-    within ``horizon`` of its own rows, from a table partitioned by arrival time. Late rows
-    are kept like others. Copies of an id are compared in one array per id and batch.
+    What counts is the time of arrival, whatever the order in which files come: a late line can take the place of a
+    copy that was kept. All distinct arrivals are stored, in a table partitioned by arrival time, with what was decided;
+    decisions that change later stand in a second table. A batch reads the arrivals of its own ids from ``horizon``
+    before its first row on. The arrival times of one id are compared in one array.
     """
 
     def __init__(self, spark: SparkSession, folders: JobFolders, horizon: int = 7200):
-        self.spark, self.path, self.horizon = spark, folders.table("kept"), horizon
+        self.spark, self.horizon = spark, horizon
+        self.path, self.revised = folders.table("arrivals"), folders.table("revised")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         horizon, us = self.horizon * 1_000_000, F.unix_micros("received_at")
-        first, last = batch.agg(F.min(us), F.max(us)).first()
+        first = batch.agg(F.min(us)).first()[0]
         if first is None:
             return
-        kept = read_blocks(self.spark, self.path, LOG_LINES_SCHEMA, (first - horizon) // horizon, (last + horizon) // horizon)
-        arrived = batch.select("line_id", us.alias("_us"), F.lit(False).alias("old")).union(
-            kept.where(F.col("version") < batch_id).select("line_id", us, F.lit(True))
-        )
-        times = arrived.groupBy("line_id").agg(
-            F.array_sort(F.collect_set(F.when(~F.col("old"), F.col("_us")))).alias("new"),
-            F.collect_set(F.when(F.col("old"), F.col("_us"))).alias("old"),
-        )
-        unseen = F.filter("new", lambda t: ~F.exists("old", lambda o: F.abs(t - o) <= horizon))
-        # In order of arrival, each time that is far enough from the last one taken.
-        taken = F.aggregate(unseen, F.array().cast("array<bigint>"), lambda acc, t: F.when(
-            (F.size(acc) == 0) | (t - F.try_element_at(acc, F.lit(-1)) > horizon), F.array_append(acc, t)).otherwise(acc))
-        chosen = times.select("line_id", F.explode(taken).alias("_us"))
-        rows = join_on(batch.withColumn("_us", us), chosen, ["line_id", "_us"], "left_semi").drop("_us")
-        rows = rows.dropDuplicates(["line_id", "received_at"]).select(*[f.name for f in LOG_LINES_SCHEMA.fields])
-        write_blocks(rows, self.path, F.floor(us / horizon), batch_id)
+        stored = self._decided(batch_id - 1, (first - horizon) // horizon).select("line_id", us.alias("us"), "kept")
+        new = batch.where("received_at is not null").select("line_id", us.alias("us"), F.lit(None).cast("boolean").alias("kept"))
+        # Of an arrival that is stored already, the decision is taken over (true and false come before null).
+        arrived = new.union(stored.join(new.select("line_id").distinct(), "line_id", "left_semi")).groupBy("line_id", "us").agg(F.max("kept").alias("kept"))
+        times = arrived.groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("us", "kept"))).alias("all"), F.min(F.when(F.col("kept").isNull(), F.col("us"))).alias("since"))
+
+        def decide(taken, x):
+            keeps = F.when(x["us"] < F.col("since"), x["kept"]).otherwise(F.coalesce(x["us"] - taken["last"] > horizon, F.lit(True)))
+            return F.struct(F.when(keeps, x["us"]).otherwise(taken["last"]).alias("last"), F.when(keeps, F.array_append(taken["kept"], x["us"])).otherwise(taken["kept"]).alias("kept"))
+
+        nothing = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<bigint>").alias("kept"))
+        chosen = times.where("since is not null").withColumn("taken", F.aggregate("all", nothing, decide)["kept"])
+        decided = chosen.select("line_id", "taken", F.explode("all").alias("_x")).select("line_id", "_x.us", F.col("_x.kept").alias("was"), F.array_contains("taken", F.col("_x.us")).alias("kept")).persist()
+        fresh = decided.where("was is null").select("line_id", F.col("us").alias("_us"), "kept")
+        rows = batch.dropDuplicates(["line_id", "received_at"]).withColumn("_us", us).join(fresh, ["line_id", "_us"])
+        write_blocks(rows.select(*ARRIVALS_SCHEMA.fieldNames()), self.path, F.floor(us / horizon), batch_id)
+        write_blocks(decided.where("was <> kept").select(*REVISED_SCHEMA.fieldNames()), self.revised, F.floor(F.col("us") / horizon), batch_id)
+        decided.unpersist()
+
+    def _decided(self, upto_batch: int | None = None, low: int | None = None) -> DataFrame:
+        """All arrivals with the latest decision on each."""
+        rows, revised = (read_blocks(self.spark, path, schema, low) for path, schema in ((self.path, ARRIVALS_SCHEMA), (self.revised, REVISED_SCHEMA)))
+        if upto_batch is not None:
+            rows, revised = (x.where(F.col("version") <= upto_batch) for x in (rows, revised))
+        latest = revised.groupBy("line_id", F.timestamp_micros("us").alias("received_at")).agg(F.max_by("kept", "version").alias("_kept"))
+        return rows.join(latest, ["line_id", "received_at"], "left").withColumn("kept", F.coalesce("_kept", "kept")).select(*ARRIVALS_SCHEMA.fieldNames())
 
     def result(self) -> DataFrame:
-        return read_blocks(self.spark, self.path, LOG_LINES_SCHEMA).drop("version")
+        return self._decided().where("kept").drop("kept")
 
 
 def start_log_dedup(spark: SparkSession, source: str, folders: JobFolders, horizon: int = 7200,
@@ -125,10 +143,11 @@ def silence_notices(lines: DataFrame, after: int = 30) -> DataFrame:
 
 
 def stop_when_drained(query) -> None:
-    """Stop a processing-time query once it has taken in rows and then run a batch without new ones."""
+    """Stop a processing-time query once it has listed its source and nothing new is there, even if nothing ever was."""
     while query.isActive:
         progress = query.recentProgress
-        if any(p["numInputRows"] > 0 for p in progress) and progress[-1]["numInputRows"] == 0:
+        drained = progress and all(source["startOffset"] == source["endOffset"] for source in progress[-1]["sources"])
+        if drained or (not progress and query.status["message"] == "Waiting for data to arrive"):
             break
         time.sleep(0.5)
     query.stop()
