@@ -77,6 +77,13 @@ def request_url(request: str | Column) -> Column:
     return F.coalesce(F.get(request_split(request), 1), F.lit(ERROR_PART))
 
 
+def url_host(url: str | Column) -> Column:
+    """Host of an absolute URL with A-Z as a-z, without user and port; ``[error]`` when there is none."""
+    authority = F.regexp_extract(_col(url), r"\A[A-Za-z][A-Za-z0-9+.-]*+://([^/?#]*+)", 1)
+    host = F.regexp_replace(F.substring_index(authority, "@", -1), r":[0-9]*+\z", "")
+    return F.when(host != "", F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(F.lit(ERROR_PART))
+
+
 def request_part(request: str | Column, index: int) -> Column:
     """Part ``index`` (0 method, 1 path, 2 protocol) when the request has exactly three parts."""
     parts = request_split(request)

@@ -150,3 +150,24 @@ def silence_flags(lines: DataFrame, after: int = 30, slide: int = 1, by: Sequenc
     run = running_aggregate(d, "_k", {"_last": ("_busy", "max")}, by)
     idle = ((F.col("_k") - F.col("_last"))).cast("long")
     return run.select(*by, "window_end", idle.alias("idle_seconds"), (idle > after).alias("stalled"))
+
+
+def silence_by_group(lines: DataFrame, by: Sequence[str], after: int = 30, ts: str = "received_at") -> DataFrame:
+    """``by..., window_end, idle_seconds, stalled, collector_stalled`` for each second from a group's first line to the last line of any.
+
+    ``idle_seconds`` counts from the group's latest second with a line, so a group that never returns stays in the
+    series. ``collector_stalled`` is the same test over all lines. Lines are first reduced to the seconds that hold any.
+    """
+    by = list(by)
+    busy = lines.where(F.col(ts).isNotNull()).select(*by, (epoch_seconds(ts) + 1).alias("_k")).distinct()
+    end = busy.agg(F.max("_k").alias("_end"))
+
+    def series(seconds: DataFrame, keys: list[str]) -> DataFrame:
+        until = F.coalesce(F.lead("_k").over(Window.partitionBy(*keys).orderBy("_k")) - 1, F.col("_end"))
+        runs = seconds.join(F.broadcast(end)).select(*keys, "_k", until.alias("_until"))
+        return runs.select(*keys, F.explode(F.sequence("_k", "_until")).alias("_t"), "_k").select(*keys, "_t", (F.col("_t") - F.col("_k")).alias("idle_seconds"))
+
+    collector = series(busy.select("_k").distinct(), []).select("_t", (F.col("idle_seconds") > after).alias("collector_stalled"))
+    return series(busy, by).join(collector, "_t").select(
+        *by, F.timestamp_seconds("_t").alias("window_end"), "idle_seconds", (F.col("idle_seconds") > after).alias("stalled"), "collector_stalled"
+    )

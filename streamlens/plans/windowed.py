@@ -127,3 +127,21 @@ def error_rate_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's incidents: when its error ratio was in breach, how much failed, who was hit and which URL failed most."""
     return incident_report(parsed_logs(spark, data_dir), ["site"], WINDOW)
+
+
+def site_silence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since each site's last line, and whether the whole collector was silent, to tell a dead site from a dead collector."""
+    from streamlens.plans.common import log_lines
+
+    return monitor.silence_by_group(log_lines(spark, data_dir), ["site"], after=30)
+
+
+def top_referrer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent referring hosts per sliding five-minute window."""
+    hits = ops.referrer_hits(parsed_logs(spark, data_dir)).withColumn("domain", lf.url_host("referrer"))
+    return sliding_top_k(hits, "domain", K, window=WINDOW, slide=SLIDE)
+
+
+def status_window_counts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each status class of each site in every sliding five-minute window."""
+    return monitor.status_counts(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"])

@@ -195,3 +195,14 @@ def test_line_holding_the_separator_parses_the_same(spark):
     each = [tuple(r) for r in _parsed(spark, values).orderBy("line_id").collect()]
     assert one == each
     assert one[0][-1] == odd_agent and [r[5] for r in one] == [True, True, False]
+
+
+def test_host_of_a_url(spark):
+    from streamlens.functions.logformat import url_host
+
+    urls = {
+        "HTTPS://me@News.Example.org:443/a": "news.example.org", "http://www.x.example?q": "www.x.example", "http://a@b@c.example:": "c.example",
+        "x.example/a": "[error]", "http:///a": "[error]", "1a://x": "[error]", "http://É.example": "É.example", "ftp+x://h:80a": "h:80a",
+    }
+    rows = spark.createDataFrame([(url,) for url in urls], "url string").select("url", url_host("url").alias("host")).collect()
+    assert {r.url: r.host for r in rows} == urls
