@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.training import fit_logistic, labelled_sample, sigmoid
-from streamlens.llm.words import slices, utf8, word_hashes
+from streamlens.llm.words import shingle_hashes, slices, utf8, word_hashes
 
 #: Kinds of characters: 1 lower-case or not ASCII, 2 upper-case, 3 digit, 4 word equal to the one before, then single marks.
 _KINDS = np.full(256, 31, np.uint8)
@@ -20,6 +20,9 @@ for _kind, _mark in enumerate(" \n.,!?'\"-|#$%&*():;/<>=@_+", 5):
     _KINDS[ord(_mark)] = min(_kind, 31)
 #: Kinds in an n-gram; 0 stands before the start of a text.
 GRAM = 4
+#: Words and pairs of words are features as well, numbered by so many bits of their hash, above the n-grams of kinds.
+WORD_BITS = 20
+FEATURE_BITS = max(WORD_BITS, 5 * GRAM) + 1
 
 
 def shape_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +47,17 @@ def shape_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, text
 
 
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of kinds, words and pairs of words of each text, with the number of the text of each, in ascending order."""
+    grams, text = shape_grams(texts)
+    words, offsets = word_hashes(texts)
+    pairs, pair_offsets = shingle_hashes(words, offsets, 2)
+    numbers = [grams, *((x >> np.uint64(64 - WORD_BITS)).astype(np.int64) | 1 << (FEATURE_BITS - 1) for x in (words, pairs))]
+    owners = [text, *(np.repeat(np.arange(len(texts)), np.diff(x)) for x in (offsets, pair_offsets))]
+    found = np.unique(np.concatenate(owners) << FEATURE_BITS | np.concatenate(numbers))
+    return found & ((1 << FEATURE_BITS) - 1), found >> FEATURE_BITS
+
+
 @dataclass
 class QualityModel:
     """Feature number of each n-gram (or -1), their weights, the intercept, and the map from margin to probability."""
@@ -54,11 +68,9 @@ class QualityModel:
     scale: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        grams, text = shape_grams(texts)
-        at = self.places[grams]
-        found = np.zeros((len(texts), len(self.weights)), bool)
-        found[text[at >= 0], at[at >= 0]] = True
-        return found @ self.weights + self.intercept
+        found, text = features(texts)
+        at = self.places[found]
+        return np.bincount(text[at >= 0], self.weights[at[at >= 0]], len(texts)) + self.intercept
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.margins(texts) * self.scale[0] + self.scale[1])
@@ -86,24 +98,24 @@ def fit_hinge(rows: list[np.ndarray], values: np.ndarray, truth: np.ndarray, cos
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: int = 3) -> QualityModel:
-    """A model of labels (doc_id, quality 0 or 1) from at most `sample` documents; n-grams in under `least` don't count.
+    """A model of labels (doc_id, quality 0 or 1) from at most `sample` documents; features in under `least` don't count.
 
-    A fifth of them is kept back to turn margins into probabilities.
+    Features are n-grams of the kinds of characters, which show the form of a text, and its words and pairs of words. A
+    fifth of the documents is kept back to turn margins into probabilities. Repeated rows of a label count once.
     """
     rows = labelled_sample(docs, labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality is not null"), sample)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found, text = shape_grams(part.column("text"))
-                found = np.unique(text << (5 * GRAM) | found)
-                ends = np.searchsorted(found >> (5 * GRAM), np.arange(part.num_rows + 1))
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((found & ((1 << 5 * GRAM) - 1)).astype(np.int32)))
+                found, text = features(part.column("text"))
+                ends = np.searchsorted(text, np.arange(part.num_rows + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("quality"), lists], ["id", "quality", "grams"])
 
     table = rows.mapInArrow(grams, f"id {rows.schema['id'].dataType.simpleString()}, quality int, grams array<int>").toPandas().sort_values("id", ignore_index=True)
     good = table["quality"].to_numpy(int) == 1
-    counts = np.zeros((2, 1 << 5 * GRAM))
+    counts = np.zeros((2, 1 << FEATURE_BITS))
     for found, which in zip(table["grams"], good, strict=True):
         counts[int(which), found] += 1
     kept = np.flatnonzero(counts.sum(0) >= least)

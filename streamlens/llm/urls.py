@@ -73,6 +73,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], id_column: str = "page_
     host wins. Urls that no rule fits get a null rule and the verdict `otherwise`; so do null urls and those without ://,
     which have an empty host and path. Repeated rows are judged each.
     """
+    most_labels = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=0)
     lengths = sorted({len(rule) - len(rule.partition("/")[0]) for rule in rules}, reverse=True)
     name = _ship(pages.sparkSession, pack_rules(rules))
 
@@ -82,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], id_column: str = "page_
             parts = [split_url(url) for url in batch.column(1).to_pylist()]
             asked, owners = [], []
             for k, (host, path) in enumerate(parts):
-                labels = host.split(".")
+                # No more labels than the rules have, however long the host is.
+                labels = host.rsplit(".", most_labels)[-most_labels:]
                 for cut in range(len(labels)):
                     fitting = [".".join(labels[cut:]) + path[:length] for length in lengths if length <= len(path)]
                     asked += fitting

@@ -136,6 +136,25 @@ def test_urls(spark):
     assert [(r.rule, r.verdict) for r in found] == [("www.example.com/en/", "allow"), (None, "allow"), (None, "allow"), (None, "allow"), ("com/", "allow"), ("example.com/en/", "block")]
 
 
+def test_long_hosts_and_rules_that_share_a_digest(spark, monkeypatch, tmp_path):
+    host = "a." * 20_000 + "example.com"
+    found = urls.judge_urls(spark.createDataFrame([(1, f"http://{host}/en/"), (2, "http://com/en/")], "page_id int, url string"), {"example.com/en/": False, "com/": True}).orderBy("page_id").collect()
+    assert [(len(r.host), r.rule) for r in found] == [(len(host), "example.com/en/"), (3, "com/")]
+    monkeypatch.setattr(urls.xxhash, "xxh64_intdigest", lambda text: 7)
+    (tmp_path / "rules").write_bytes(urls.pack_rules({"a/": True, "b/": False}))
+    assert urls.DigestArray(str(tmp_path / "rules")).find(["b/", "c/", "a/"]) == ["b/-", None, "a/+"]
+
+
+def test_quality_by_words_alone(spark):
+    """Good and bad texts made up here have the same form and differ in their words."""
+    good, bad = prose(31, 300).split(), prose(32, 300).split()
+    rows = [(k, " ".join(random.Random(k).choices(good if k % 2 else bad, k=30)), k % 2) for k in range(600)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality(rows.select("doc_id", "text"), rows.where("doc_id < 400").select("doc_id", "quality"))
+    found = quality.score_quality(rows.where("doc_id >= 400"), model).join(rows, "doc_id")
+    assert found.where("(score >= 0.5) = (quality = 1)").count() >= 190
+
+
 def labelled(spark):
     """Insults and junk here are made up for the test."""
     rows = []
