@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,20 +82,20 @@ def fit_hinge(rows: list[np.ndarray], values: np.ndarray, truth: np.ndarray, cos
 
     `rows` lists the features of each example, which have these values; `truth` is -1 or 1.
     """
-    weights, values = np.zeros(len(values) + 1), np.append(values, 1.0)
-    rows = [np.append(row, len(values) - 1) for row in rows]
+    weights, intercept = np.zeros(len(values)), 0.0
     dual = np.zeros(len(rows))
-    norms = [float(values[row] @ values[row]) for row in rows]
+    norms = [float(values[row] @ values[row]) + 1 for row in rows]
     rng = np.random.default_rng(seed)
     for _ in range(passes):
         for k in rng.permutation(len(rows)):
             row = rows[k]
-            slope = truth[k] * float(weights[row] @ values[row]) - 1
+            slope = truth[k] * (float(weights[row] @ values[row]) + intercept) - 1
             new = min(max(dual[k] - slope / norms[k], 0.0), cost)
             if new != dual[k]:
                 weights[row] += (new - dual[k]) * truth[k] * values[row]
+                intercept += (new - dual[k]) * truth[k]
                 dual[k] = new
-    return weights * values
+    return np.append(weights * values, intercept)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: int = 3) -> QualityModel:
@@ -113,17 +114,24 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, leas
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("quality"), lists], ["id", "quality", "grams"])
 
-    table = rows.mapInArrow(grams, f"id {rows.schema['id'].dataType.simpleString()}, quality int, grams array<int>").toPandas().sort_values("id", ignore_index=True)
-    good = table["quality"].to_numpy(int) == 1
-    counts = np.zeros((2, 1 << FEATURE_BITS))
-    for found, which in zip(table["grams"], good, strict=True):
-        counts[int(which), found] += 1
+    table = rows.mapInArrow(grams, f"id {rows.schema['id'].dataType.simpleString()}, quality int, grams array<int>").toArrow()
+    order = pc.sort_indices(table, [("id", "ascending")]).to_numpy()
+    good = table["quality"].to_numpy()[order] == 1
+    # All features in one array, of which the documents are slices, so that the driver holds them once.
+    lists = table["grams"].combine_chunks()
+    found, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    of_good = np.repeat(table["quality"].to_numpy() == 1, np.diff(ends))
+    counts = np.stack([np.bincount(found[of_good == which], minlength=1 << FEATURE_BITS) for which in (False, True)])
     kept = np.flatnonzero(counts.sum(0) >= least)
     places = np.full(counts.shape[1], -1, np.int32)
     places[kept] = np.arange(len(kept))
     bad, fine = (x[kept] + 1 for x in counts)
     ratios = np.log(fine / fine.sum()) - np.log(bad / bad.sum())
-    rows = [places[x][places[x] >= 0] for x in table["grams"]]
+    known = places[found] >= 0
+    ends = np.append(0, np.cumsum(known))[ends]
+    found = places[found[known]]
+    del table, lists, known, of_good
+    rows = [found[ends[k] : ends[k + 1]] for k in order]
     apart = np.arange(len(rows)) % 5 == 0
     truth = np.where(good, 1.0, -1.0)
     weights = fit_hinge([row for row, out in zip(rows, apart, strict=True) if not out], ratios, truth[~apart])
