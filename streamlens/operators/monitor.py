@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import logformat as lf
@@ -31,15 +31,18 @@ def status_panes(parsed: DataFrame, by: Sequence[str] = (), ts: str = "received_
 
 
 def status_totals(parsed: DataFrame, window: int = 300, slide: int = 1, by: Sequence[str] = (),
-                  ts: str = "received_at", with_previous: bool = False) -> DataFrame:
+                  ts: str = "received_at", with_previous: bool = False, with_rows: bool = True) -> DataFrame:
     """Dense ``by..., window_end, success, failure, pane_rows``.
 
     ``success`` and ``failure`` count over ``[T - window, T)``; ``pane_rows`` counts
-    every line, valid or not, in the newest pane ``[T - slide, T)``. With
+    every line, valid or not, in the newest pane ``[T - slide, T)``; without ``with_rows``
+    it is left out, which is faster, as it changes from tick to tick. With
     ``with_previous``, ``prev_total`` is ``success + failure`` one tick earlier.
     """
     panes = status_panes(parsed, by, ts, slide)
-    measures = [Measure("success", "_s"), Measure("failure", "_f"), Measure("pane_rows", "_rows", width=1)]
+    measures = [Measure("success", "_s"), Measure("failure", "_f")]
+    if with_rows:
+        measures.append(Measure("pane_rows", "_rows", width=1))
     if with_previous:
         measures += [Measure("_ps", "_s", lag=1), Measure("_pf", "_f", lag=1)]
     out = sliding_sums(panes, by, measures, window, slide, dense=True)
@@ -72,45 +75,51 @@ def error_health(totals: DataFrame, min_requests: int = 100, threshold: float =
     )
 
 
-def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] = (), tick: str = "window_end",
-                    prior_alarms: DataFrame | None = None) -> DataFrame:
-    """Add ``action``: ``alarm`` or ``suppressed`` on breaches, null elsewhere.
+def alarm_ticks(runs: DataFrame, cooldown: int = 1800, by: Sequence[str] = (), slide: int = 1) -> DataFrame:
+    """``by..., _k``: the ticks that raise an alarm, from runs of breaches ``by..., _a, _b`` in epoch seconds.
+
+    A run is in breach at ``_a``, at ``_b`` and every ``slide`` seconds between. The first breach raises an alarm, and
+    so does each one more than ``cooldown`` seconds after the last alarm. Runs split into clusters wherever two are
+    more than ``cooldown`` apart, as the next breach then always raises an alarm. Inside a cluster the rule jumps from
+    alarm to alarm, so that its cost follows the number of runs and alarms and not the time spent in breach.
+    """
+    by = list(by)
+    order = Window.partitionBy(*by).orderBy("_a", "_b")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("_a") - F.max("_b").over(earlier) > cooldown, F.lit(True))
+    clusters = runs.withColumn("_new", apart.cast("int")).withColumn(
+        "_cluster", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    every = F.lit((cooldown // slide + 1) * slide).cast("long")
+
+    def add_run(alarms: Column, run: Column) -> Column:
+        wait = F.coalesce(F.try_element_at(alarms, F.lit(-1)) + cooldown + 1 - run["_a"], F.lit(0))
+        first = run["_a"] + F.greatest(F.ceil(wait / slide), F.lit(0)) * slide
+        return F.when(first <= run["_b"], F.concat(alarms, F.sequence(first, F.greatest(first, run["_b"]), every))).otherwise(alarms)
+
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("_a").cast("long").alias("_a"), F.col("_b").cast("long").alias("_b"))))
+    alarms = F.aggregate(ordered, F.array().cast("array<bigint>"), add_run)
+    return clusters.groupBy(*by, "_cluster").agg(alarms.alias("_alarms")).select(*by, F.explode("_alarms").alias("_k"))
 
-    A breach raises an alarm when it is the first, or more than ``cooldown`` seconds
-    after the last alarm. Breaches split into clusters wherever two are more than
-    ``cooldown`` apart; a cluster's first breach is always an alarm, so the
-    sequential rule only has to run inside each cluster, over its breach ticks.
 
+def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] = (), tick: str = "window_end",
+                    prior_alarms: DataFrame | None = None, slide: int = 1) -> DataFrame:
+    """Add ``action``: ``alarm`` or ``suppressed`` on breaches, null elsewhere, by the rule of ``alarm_ticks``.
+
+    ``health`` has one row per tick, ``slide`` seconds apart. Breaches are joined to runs inside each hour first.
     ``prior_alarms`` (``by..., _k`` in epoch seconds) are alarms raised before the
     first tick of ``health``, so that a series can be continued piece by piece.
     """
     by = list(by)
-    k = epoch_seconds(tick)
-    breaches = health.filter(F.col("health") == "breach").select(*by, k.alias("_k"))
+    keyed = health.withColumn("_k", epoch_seconds(tick))
+    breaches = keyed.where("health = 'breach'").select(*by, "_k", F.floor(F.col("_k") / 3600).alias("_hour"))
+    number = F.row_number().over(Window.partitionBy(*by, "_hour").orderBy("_k"))
+    runs = breaches.withColumn("_run", F.col("_k") - number * slide).groupBy(*by, "_hour", "_run").agg(F.min("_k").alias("_a"), F.max("_k").alias("_b"))
+    runs = runs.select(*by, "_a", "_b")
     if prior_alarms is not None:
-        breaches = breaches.unionByName(prior_alarms.select(*by, F.col("_k").cast("long")))
-    w = Window.partitionBy(*by).orderBy("_k")
-    starts = breaches.withColumn("_prev", F.lag("_k").over(w)).withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col("_k") - F.col("_prev") > cooldown), F.col("_k"))
-    )
-    clusters = starts.withColumn("_cluster", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    fold = F.aggregate(
-        F.array_sort(F.collect_list("_k")),
-        F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<bigint>").alias("alarms")),
-        lambda acc, x: F.when(
-            acc["last"].isNull() | (x > acc["last"] + F.lit(cooldown)),
-            F.struct(x.alias("last"), F.array_append(acc["alarms"], x).alias("alarms")),
-        ).otherwise(acc),
-        lambda acc: acc["alarms"],
-    )
-    alarms = clusters.groupBy(*by, "_cluster").agg(fold.alias("_alarms")).select(
-        *by, F.explode("_alarms").alias("_k"), F.lit(True).alias("_alarm")
-    )
-    keyed = health.withColumn("_k", k)
-    out = join_on(keyed, alarms, by + ["_k"], "left")
-    action = F.when(
-        F.col("health") == "breach", F.when(F.col("_alarm"), F.lit("alarm")).otherwise(F.lit("suppressed"))
-    )
+        runs = runs.unionByName(prior_alarms.select(*by, F.col("_k").alias("_a"), F.col("_k").alias("_b")))
+    out = join_on(keyed, alarm_ticks(runs, cooldown, by, slide).withColumn("_alarm", F.lit(True)), by + ["_k"], "left")
+    action = F.when(F.col("health") == "breach", F.when(F.col("_alarm"), F.lit("alarm")).otherwise(F.lit("suppressed")))
     return out.withColumn("action", action).drop("_k", "_alarm")
 
 

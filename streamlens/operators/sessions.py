@@ -3,12 +3,9 @@
 A key's requests, ordered by ``(ts, seq)``, form one session until the gap to the
 next request exceeds ``gap`` seconds (a gap of exactly ``gap`` continues it).
 
-Two requests in the same epoch-aligned bucket of width ``gap`` are less than
-``gap`` apart, so a session never breaks inside such a bucket. Boundaries are
-therefore found on one aggregate row per ``(key, bucket)``: a handful of rows per
-key per day, however hot the key. Running counts inside a session come from the
-same aggregates (a carry per bucket, then per second), so every raw request is
-only touched by hash aggregates and by windows over one key's single second.
+A session never breaks inside a block of ``BLOCK`` seconds, as that is shorter than the gap. Requests are therefore
+numbered and reduced inside blocks of one key, and sessions are found on one row per ``(key, block)``. The lines are
+parsed once, and a key that sends a third of all requests is split by time: no task sorts more of it than a block.
 
 Inputs are click events with ``ip, ts, seq, url`` and ``success, error, other``
 flags (0/1); invalid lines carry the key ``error`` and no flag.
@@ -16,14 +13,15 @@ flags (0/1); invalid lines carry the key ``error`` and no flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import bucket_index, epoch_seconds, tick_ts
-from streamlens.operators.frames import running_aggregate
+from streamlens.functions.ticks import bucket_index, tick_ts
+from streamlens.operators.frames import join_on, running_aggregate
 
 TALLIES = ["success", "error", "other"]
 US = 1_000_000
+BLOCK = 60
 
 
 def session_clicks(clicks: DataFrame, key: str = "ip", ts: str = "received_at", seq: str = "line_id") -> DataFrame:
@@ -40,84 +38,59 @@ def session_clicks(clicks: DataFrame, key: str = "ip", ts: str = "received_at",
     )
 
 
-def _second_stats(clicks: DataFrame, gap: int) -> DataFrame:
-    return clicks.groupBy("key", epoch_seconds("ts").alias("sec")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros("ts")).alias("min_us"),
-        F.max(F.unix_micros("ts")).alias("max_us"),
-        *[F.sum(t).alias(t) for t in TALLIES],
-    ).withColumn("bucket", F.floor(F.col("sec") / gap))
+def _in_blocks(clicks: DataFrame, gap: int) -> DataFrame:
+    """Clicks with their ``block``, numbered from 1 inside it (``place``)."""
+    blocks = clicks.withColumn("block", bucket_index("ts", min(BLOCK, gap)))
+    return blocks.withColumn("place", F.row_number().over(Window.partitionBy("key", "block").orderBy("ts", "seq")))
 
 
-def _bucket_sessions(seconds: DataFrame, gap: int) -> DataFrame:
-    """One row per (key, bucket): its session start and the session's counts before the bucket."""
-    buckets = seconds.groupBy("key", "bucket").agg(
-        F.sum("n").alias("n"), F.min("min_us").alias("min_us"), F.max("max_us").alias("max_us"),
-        *[F.sum(t).alias(t) for t in TALLIES],
-    )
-    w = Window.partitionBy("key").orderBy("bucket")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = ["n", *TALLIES]
-    b = buckets.select(
-        "*",
-        F.lag("max_us").over(w).alias("_prev"),
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_cum_{c}") for c in counted],
-    )
-    new = F.col("_prev").isNull() | (F.col("min_us") - F.col("_prev") > gap * US)
-    b = b.withColumn("_new", new)
-    b = b.select(
-        "*",
-        F.max(F.when(F.col("_new"), F.col("min_us"))).over(upto).alias("start_us"),
-        *[F.max(F.when(F.col("_new"), F.col(f"_cum_{c}"))).over(upto).alias(f"_base_{c}") for c in counted],
-    )
-    return b.select(
-        "key", "bucket", "start_us", "n", "max_us", *TALLIES,
-        *[(F.col(f"_cum_{c}") - F.col(f"_base_{c}")).alias(f"bucket_before_{c}") for c in counted],
-    )
+def with_session_start(blocks: DataFrame, gap: int) -> DataFrame:
+    """Add ``start_us``, the start of the session that each row ``key, block, min_us, max_us`` belongs to."""
+    order = Window.partitionBy("key").orderBy("block")
+    pause = F.col("min_us") - F.lag("max_us").over(order)
+    blocks = blocks.withColumn("start_us", F.when(F.coalesce(pause > gap * US, F.lit(True)), F.col("min_us")))
+    return blocks.withColumn("start_us", F.max("start_us").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
 
+def _session_blocks(placed: DataFrame, gap: int, max_clicks: int) -> DataFrame:
+    """One row per ``(key, block)`` with its counts, its session's start and the session's counts before it (``before_``).
 
-def _second_sessions(seconds: DataFrame, buckets: DataFrame) -> DataFrame:
-    """One row per (key, second): session start and the session's counts before the second."""
-    s = seconds.join(buckets.select("key", "bucket", "start_us", *[c for c in buckets.columns if c.startswith("bucket_before_")]),
-                     ["key", "bucket"])
-    w = Window.partitionBy("key", "bucket").orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
+    ``early`` holds the block's first urls where they can be among the session's first ``max_clicks``, else null.
+    """
     counted = ["n", *TALLIES]
-    return s.select(
-        "key", "sec", "start_us",
-        *[(F.col(f"bucket_before_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0))).alias(f"before_{c}") for c in counted],
+    first = F.when(F.col("place") <= max_clicks, F.struct("place", "url"))
+    blocks = placed.groupBy("key", "block").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(t).alias(t) for t in TALLIES],
+        F.min(F.unix_micros("ts")).alias("min_us"), F.max(F.unix_micros("ts")).alias("max_us"), F.collect_list(first).alias("urls"),
     )
+    blocks = with_session_start(blocks, gap)
+    earlier = Window.partitionBy("key", "start_us").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in counted])
+    return blocks.withColumn("early", F.when(F.col("before_n") < max_clicks, F.struct("block", "urls"))).drop("urls")
 
 
-def _first_urls(clicks: DataFrame, seconds: DataFrame, max_clicks: int) -> DataFrame:
-    """``key, start_us, clickstream``: the first ``max_clicks`` urls of each session in order."""
-    early = seconds.filter(F.col("before_n") < max_clicks).select("key", "sec", "start_us")
-    cand = clicks.withColumn("sec", epoch_seconds("ts")).join(early, ["key", "sec"])
-    w = Window.partitionBy("key", "start_us").orderBy("ts", "seq")
-    first = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_clicks)
-    ordered = F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col("url"))))
-    return first.groupBy("key", "start_us").agg(F.transform(ordered, lambda e: e["url"]).alias("clickstream"))
+def _clickstream(early: Column, max_clicks: int) -> Column:
+    """The first ``max_clicks`` urls of a session from the collected ``early`` urls of its blocks."""
+    urls = F.flatten(F.transform(F.array_sort(early), lambda block: F.array_sort(block["urls"])))
+    return F.slice(F.transform(urls, lambda click: click["url"]), 1, max_clicks)
 
 
-def _statuses(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(f"{prefix}{t}").cast("long").alias(t) for t in TALLIES])
+def _statuses() -> Column:
+    return F.struct(*TALLIES)
 
 
 def closed_sessions(clicks: DataFrame, gap: int = 1800, max_clicks: int = 10) -> DataFrame:
     """One row per session: ``ip, session_start, session_end, session_length, clickstream, statuses``."""
-    seconds = _second_stats(clicks, gap)
-    buckets = _bucket_sessions(seconds, gap)
-    totals = buckets.groupBy("key", "start_us").agg(
-        F.sum("n").alias("session_length"), F.max("max_us").alias("end_us"), *[F.sum(t).alias(t) for t in TALLIES]
+    sessions = _session_blocks(_in_blocks(clicks, gap), gap, max_clicks).groupBy("key", "start_us").agg(
+        F.sum("n").alias("session_length"), F.max("max_us").alias("end_us"), *[F.sum(t).alias(t) for t in TALLIES],
+        _clickstream(F.collect_list("early"), max_clicks).alias("clickstream"),
     )
-    urls = _first_urls(clicks, _second_sessions(seconds, buckets), max_clicks)
-    out = totals.join(urls, ["key", "start_us"], "left")
-    return out.select(
+    return sessions.select(
         F.col("key").alias("ip"),
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
-        F.col("session_length").cast("long").alias("session_length"),
-        F.coalesce(F.col("clickstream"), F.array().cast(urls.schema["clickstream"].dataType)).alias("clickstream"),
+        "session_length",
+        "clickstream",
         _statuses().alias("statuses"),
     )
 
@@ -129,24 +102,21 @@ def session_updates(clicks: DataFrame, gap: int = 1800, max_clicks: int = 10) ->
     far in the session (itself included), the session's first
     ``min(max_clicks, session_length)`` urls, and the tallies so far.
     """
-    seconds = _second_stats(clicks, gap)
-    buckets = _bucket_sessions(seconds, gap)
-    per_second = _second_sessions(seconds, buckets)
-    urls = _first_urls(clicks, per_second, max_clicks)
-    info = per_second.join(urls, ["key", "start_us"], "left")
-    rows = clicks.withColumn("sec", epoch_seconds("ts")).join(info, ["key", "sec"])
-    w = Window.partitionBy("key", "sec").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    length = F.col("before_n") + F.count(F.lit(1)).over(w)
-    tallies = [(F.col(f"before_{t}") + F.sum(t).over(w)).alias(t) for t in TALLIES]
-    out = rows.select("key", "ts", "seq", "clickstream", length.alias("session_length"), *tallies)
-    return out.select(
+    placed = _in_blocks(clicks, gap)
+    session = Window.partitionBy("key", "start_us")
+    blocks = _session_blocks(placed, gap, max_clicks).withColumn("clickstream", _clickstream(F.collect_list("early").over(session), max_clicks))
+    blocks = blocks.select("key", "block", "clickstream", "before_n", *[f"before_{t}" for t in TALLIES])
+    so_far = Window.partitionBy("key", "block").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = placed.select("key", "block", "ts", "seq", "place", *[F.sum(t).over(so_far).alias(f"in_{t}") for t in TALLIES])
+    rows = join_on(rows, blocks, ["key", "block"])
+    length = F.col("before_n") + F.col("place")
+    return rows.select(
         F.col("key").alias("ip"),
         F.col("ts").alias("received_at"),
         F.col("seq").alias("line_id"),
-        F.col("session_length").cast("long").alias("session_length"),
-        F.slice(F.coalesce("clickstream", F.array().cast("array<string>")), 1,
-                F.least(F.col("session_length"), F.lit(max_clicks)).cast("int")).alias("clickstream"),
-        _statuses().alias("statuses"),
+        length.alias("session_length"),
+        F.slice("clickstream", 1, F.least(length, F.lit(max_clicks)).cast("int")).alias("clickstream"),
+        F.struct(*[(F.col(f"before_{t}") + F.col(f"in_{t}")).alias(t) for t in TALLIES]).alias("statuses"),
     )
 
 

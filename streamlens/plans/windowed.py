@@ -86,7 +86,7 @@ def status_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense success and failure totals over five-minute windows of the logged time."""
     timed = parsed_logs(spark, data_dir).filter(F.col("is_valid") & F.col("log_time").isNotNull())
-    return monitor.status_totals(timed, WINDOW, SLIDE, ts="log_time").select("window_end", "success", "failure")
+    return monitor.status_totals(timed, WINDOW, SLIDE, ts="log_time", with_rows=False).select("window_end", "success", "failure")
 
 
 def silence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def silence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_error_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-site five-minute totals, health and alarms throttled to one per 30 minutes."""
-    totals = monitor.status_totals(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"])
+    totals = monitor.status_totals(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"], with_rows=False)
     health = monitor.error_health(totals, min_requests=100, threshold=0.5)
     alarms = monitor.throttle_alarms(health, cooldown=1800, by=["site"])
     return alarms.select("site", "window_end", "success", "failure", "ratio", "health", "action")
@@ -106,7 +106,7 @@ def site_error_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_stall_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-site seconds since the five-minute success-plus-failure total last changed."""
-    totals = monitor.status_totals(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"], with_previous=True)
+    totals = monitor.status_totals(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"], with_previous=True, with_rows=False)
     stalls = monitor.detect_stalls(totals, after=30, by=["site"])
     return stalls.select(
         "site", "window_end", (F.col("success") + F.col("failure")).alias("total"), "idle_seconds", "stalled"

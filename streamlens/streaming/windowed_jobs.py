@@ -192,7 +192,7 @@ def start_error_rate_alarms(spark: SparkSession, source: str, folders: JobFolder
         priors = None
         if last_alarm is not None:
             priors = spark.createDataFrame([(int(last_alarm),)], "_k long")
-        alarms = monitor.throttle_alarms(health, cooldown, prior_alarms=priors)
+        alarms = monitor.throttle_alarms(health, cooldown, prior_alarms=priors, slide=slide)
         stalls = monitor.detect_stalls(alarms, stall_after, slide=slide,
                                        prior_change=None if last_change is None else int(last_change))
         return stalls.select(*[f.name for f in ALARM_SCHEMA.fields])
