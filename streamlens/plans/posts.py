@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import hour_start
-from streamlens.operators import reports
+from streamlens.operators import reports, reposts
 from streamlens.operators import text as ops
 from streamlens.operators import threads
 from streamlens.operators.windows import batch_counts, running_totals, sliding_counts, sliding_top_k
@@ -126,3 +126,8 @@ def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discussions: posts joined by replies through any number of steps."""
     return threads.reply_threads(posts(spark, data_dir))
+
+
+def repost_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post that each repost quotes, to credit its author."""
+    return reposts.repost_sources(feed_posts(spark, data_dir))

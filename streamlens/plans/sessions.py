@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamlens.functions.logformat import request_url
 from streamlens.operators import logs as ops
-from streamlens.operators import sessions
+from streamlens.operators import cohorts, sessions
 from streamlens.operators.flows import transitions
 from streamlens.plans.common import parsed_logs
 
@@ -61,3 +63,17 @@ def live_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often clients went from one URL straight to the next within a session."""
     return transitions(ops.request_urls(parsed_logs(spark, data_dir)), "url", gap=GAP)
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients that first visited a site in a given hour were back in each later hour."""
+    return cohorts.retention(parsed_logs(spark, data_dir).where("is_valid and log_time is not null"), ["site"])
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str, site: str = "shop") -> DataFrame:
+    """Of a shop's sessions begun in each hour, how many viewed a product, went on to the cart and then to the checkout."""
+    requests = parsed_logs(spark, data_dir).select("line_id", "received_at", "site", "is_valid", "ip", "log_time", request_url("request").alias("url"))
+    used = ops.first_arrivals(requests).where((F.col("site") == site) & F.col("is_valid") & F.col("log_time").isNotNull())
+    url = F.col("url")
+    steps = {"viewed": url.startswith("/product/"), "carted": url.startswith("/cart"), "checked_out": url.startswith("/checkout")}
+    return cohorts.funnel(used, steps, gap=GAP)
