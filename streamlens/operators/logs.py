@@ -7,6 +7,8 @@ not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +137,23 @@ def split_valid(lines: DataFrame, value: str = "value") -> tuple[DataFrame, Data
     return good, bad
 
 
+def repair_lines(lines: DataFrame, common_format_hosts: Sequence[str] = (), value: str = "value") -> DataFrame:
+    """Add ``repair``, and put the text that matches the log format in ``value``.
+
+    ``repair`` is null for lines that match as they are, ``trimmed`` for those that match without the white space at
+    their ends, and ``extended`` for lines of ``common_format_hosts`` that match once the referrer and agent they never
+    write are added as ``-``. Other lines keep their text, with ``none``. Lines of other hosts are not extended: one that
+    was cut off would pass for a whole one.
+    """
+    v = F.col(value)
+    rest = F.btrim(v, F.lit(" \t\r\n"))
+    whole = F.concat(rest, F.lit(' "-" "-"'))
+    extends = F.coalesce(F.col("host").isin(*common_format_hosts), F.lit(False)) & lf.log_is_valid(whole)
+    repair = F.when(lf.log_is_valid(v), F.lit(None)).when(lf.log_is_valid(rest), F.lit("trimmed")).when(extends, F.lit("extended")).otherwise(F.lit("none"))
+    text = F.when(F.col("repair") == "trimmed", rest).when(F.col("repair") == "extended", whole).otherwise(v)
+    return lines.withColumn("repair", repair).withColumn(value, text)
+
+
 def first_arrivals(lines: DataFrame, key: str = "line_id", ts: str = "received_at") -> DataFrame:
     """One row per ``key``: its earliest arrival, all columns unchanged.
 

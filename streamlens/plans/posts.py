@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.text import utf16_length
 from streamlens.functions.ticks import hour_start
 from streamlens.operators import reports, reposts
 from streamlens.operators import text as ops
@@ -93,9 +94,8 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_tags_and_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rankings in one table: ``window_end, kind, rank, token, n``."""
-    toks = tokens(spark, data_dir)
-    kind = F.when(F.col("token").startswith("#"), F.lit("hashtag")).otherwise(F.lit("word"))
-    kinded = ops.long_words(toks).unionByName(ops.hashtags(toks)).withColumn("kind", kind)
+    hashtag = F.col("token").startswith("#")
+    kinded = tokens(spark, data_dir).where(hashtag | (utf16_length("token") >= 5)).withColumn("kind", F.when(hashtag, "hashtag").otherwise("word"))
     return sliding_top_k(kinded, "token", K, window=WINDOW, slide=SLIDE, by=["kind"]).select(
         "window_end", "kind", "rank", "token", "n"
     )

@@ -19,11 +19,17 @@ from pyspark.sql import SparkSession
 from streamlens.streaming import archive_jobs, file_jobs, line_jobs, post_table, rollup, session_jobs, session_queries, windowed_jobs
 from streamlens.streaming.runner import JobFolders, run_until_caught_up
 
+
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 JOBS = {
     "landing": (file_jobs.start_log_landing, "10 seconds", {}),
     "record-export": (file_jobs.start_request_record_export, "10 seconds", {"interval": int}),
     "post-archive-json": (file_jobs.start_post_archive_json, "1 second", {"interval": int}),
     "log-dedup": (line_jobs.start_log_dedup, "10 seconds", {"horizon": int}),
+    "line-repair": (line_jobs.start_line_repair, "10 seconds", {"common_format_hosts": _names}),
     "silence-monitor": (line_jobs.start_silence_monitor, "1 second", {"after": int}),
     "referrer-window-counts": (windowed_jobs.start_referrer_window_counts, "1 second",
                                {"window": int, "slide": int, "lateness": int}),

@@ -1,9 +1,9 @@
-"""Streaming deduplication of access lines and the live silence monitor."""
+"""Streaming deduplication and repair of access lines, and the live silence monitor."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
+from streamlens.operators.logs import parse_access_log, repair_lines
 from streamlens.session import job_folder
 from streamlens.sources.tables import LOG_LINES_SCHEMA, read_log_lines, table_path
 from streamlens.streaming.panes import read_blocks, write_blocks
-from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
+from streamlens.streaming.runner import JobFolders, read_parquet_or_empty, run_until_caught_up, start
 
 
 #: Every distinct arrival, and whether it was kept when it came in.
@@ -178,3 +179,39 @@ def streaming_silence_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
                          StructField("lines", LongType()), StructField("latest_received_at", TimestampType()),
                          StructField("silent_seconds", LongType())])
     return spark.read.schema(schema).parquet(folders.table("notices"))
+
+
+#: Repaired lines as both tables hold them; the main table adds the parsed fields.
+REPAIRED_SCHEMA = StructType([*LOG_LINES_SCHEMA.fields, StructField("repair", StringType())])
+
+
+def start_line_repair(spark: SparkSession, source: str, folders: JobFolders, common_format_hosts: Sequence[str] = ("legacy-01.cms.invalid",),
+                      trigger: dict | None = None):
+    """Put valid and repaired lines, parsed, in table ``main``, and lines beyond repair, unchanged, in table ``quarantine``.
+
+    Each micro-batch writes a folder of its own in both tables. After a stop the unfinished batch is written anew in place of
+    its folders, so that every line stands in exactly one table, once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = repair_lines(batch, common_format_hosts)
+        hopeless = F.coalesce(F.col("repair") == "none", F.lit(False))
+        parse_access_log(lines.where(~hopeless), single_pass=True).write.mode("overwrite").parquet(f"{folders.table('main')}/batch={batch_id}")
+        lines.where(hopeless).drop("repair").write.mode("overwrite").parquet(f"{folders.table('quarantine')}/batch={batch_id}")
+
+    writer = read_log_lines(spark, source, streaming=True).writeStream.foreachBatch(write).option("checkpointLocation", folders.checkpoint)
+    return start(writer, trigger)
+
+
+def invalid_lines(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """The lines that came in another form than the log format, with their ``repair``, from both tables of the repair job."""
+    repaired = read_parquet_or_empty(spark, folders.table("main"), REPAIRED_SCHEMA).where("repair is not null")
+    hopeless = read_parquet_or_empty(spark, folders.table("quarantine"), LOG_LINES_SCHEMA).withColumn("repair", F.lit("none"))
+    columns = ["line_id", "host", "site", "received_at", "repair", "value"]
+    return repaired.select(columns).unionByName(hopeless.select(columns))
+
+
+def line_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay access lines through the repair job and return those that weren't valid, repaired where possible."""
+    folders = JobFolders(job_folder(spark, "line-repair"))
+    run_until_caught_up(start_line_repair(spark, table_path(data_dir, "log_lines"), folders))
+    return invalid_lines(spark, folders)
