@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import logformat as lf
 from streamlens.functions.ticks import bucket_index, epoch_seconds
 from streamlens.operators.frames import join_on, running_aggregate
-from streamlens.operators.windows import Measure, sliding_sums
+from streamlens.operators.windows import Measure, expand_steps, sliding_steps, sliding_sums
 
 
 def status_panes(parsed: DataFrame, by: Sequence[str] = (), ts: str = "received_at", slide: int = 1,
@@ -118,11 +118,29 @@ def throttle_alarms(health: DataFrame, cooldown: int = 1800, by: Sequence[str] =
     runs = runs.select(*by, "_a", "_b")
     if prior_alarms is not None:
         runs = runs.unionByName(prior_alarms.select(*by, F.col("_k").alias("_a"), F.col("_k").alias("_b")))
-    out = join_on(keyed, alarm_ticks(runs, cooldown, by, slide).withColumn("_alarm", F.lit(True)), by + ["_k"], "left")
+    return _with_action(keyed, alarm_ticks(runs, cooldown, by, slide), by)
+
+
+def _with_action(keyed: DataFrame, alarms: DataFrame, by: list[str]) -> DataFrame:
+    out = join_on(keyed, alarms.withColumn("_alarm", F.lit(True)), by + ["_k"], "left")
     action = F.when(F.col("health") == "breach", F.when(F.col("_alarm"), F.lit("alarm")).otherwise(F.lit("suppressed")))
     return out.withColumn("action", action).drop("_k", "_alarm")
 
 
+def error_alarms(parsed: DataFrame, window: int = 300, slide: int = 1, by: Sequence[str] = (), ts: str = "received_at",
+                 min_requests: int = 100, threshold: float = 0.5, cooldown: int = 1800) -> DataFrame:
+    """Dense ``by..., window_end, success, failure, ratio, health, action``: totals, health and throttled alarms in one.
+
+    Totals stay the same for runs of ticks, so alarms are found on those runs, before the series gets a row for each tick.
+    """
+    by = list(by)
+    steps = sliding_steps(status_panes(parsed, by, ts, slide), by, [Measure("success", "_s"), Measure("failure", "_f")], window, slide, dense=True)
+    steps = error_health(steps, min_requests, threshold)
+    runs = steps.where("health = 'breach'").select(*by, (F.col("_a") * slide).alias("_a"), (F.col("_b") * slide).alias("_b"))
+    series = expand_steps(steps, by, ["success", "failure", "ratio", "health"], slide)
+    return _with_action(series.withColumn("_k", epoch_seconds("window_end")), alarm_ticks(runs, cooldown, by, slide), by)
+
+
 def detect_stalls(totals: DataFrame, after: int = 30, by: Sequence[str] = (), tick: str = "window_end",
                   slide: int = 1, prior_change: int | None = None) -> DataFrame:
     """Add ``idle_seconds`` and ``stalled`` from a dense series with ``prev_total``.

@@ -98,9 +98,7 @@ def silence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_error_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-site five-minute totals, health and alarms throttled to one per 30 minutes."""
-    totals = monitor.status_totals(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"], with_rows=False)
-    health = monitor.error_health(totals, min_requests=100, threshold=0.5)
-    alarms = monitor.throttle_alarms(health, cooldown=1800, by=["site"])
+    alarms = monitor.error_alarms(parsed_logs(spark, data_dir), WINDOW, SLIDE, by=["site"], cooldown=1800)
     return alarms.select("site", "window_end", "success", "failure", "ratio", "health", "action")
 
 
