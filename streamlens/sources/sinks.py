@@ -7,11 +7,17 @@ overwrites its own output instead of adding a second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import bucket_index
 from streamlens.operators.logs import split_valid
+from streamlens.session import mounted_dir
 
 # Microsecond timestamps keep JSON output lossless (Spark's default stops at milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -82,6 +88,46 @@ def publish(df: DataFrame, sink: str, checkpoint: str, interval: str = "1 second
     return writer.format(sink).option("path", table).start()
 
 
+def write_folders(rows: DataFrame, path: str, name: str) -> None:
+    """Write each ``line`` of ``rows`` to the file ``name`` in the folder of ``path`` that its ``folder`` names.
+
+    For very many small folders on a file system that is local or mounted on every machine: Spark's own writer starts
+    a process for each local file and folder, to set its permissions. A file appears once it is complete. A file
+    that exists is left as it is, so a repeated call writes nothing twice.
+    """
+    out_dir = mounted_dir(path)
+
+    def write(lines: Iterator[Row]) -> None:
+        for folder, group in groupby(lines, key=lambda row: row.folder):
+            target = os.path.join(out_dir, folder, name)
+            if os.path.exists(target):
+                continue
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            unfinished = os.path.join(os.path.dirname(target), f".{uuid.uuid4().hex}")
+            with open(unfinished, "w", encoding="utf-8", newline="\n") as file:
+                file.writelines(f"{row.line}\n" for row in group)
+            os.replace(unfinished, target)
+
+    os.makedirs(out_dir, exist_ok=True)
+    rows.select("folder", "line").repartition("folder").sortWithinPartitions("folder").foreachPartition(write)
+
+
+def read_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The ``folder`` and ``line`` of everything that ``write_folders`` has written to ``path``."""
+    out_dir = mounted_dir(path)
+
+    def read(folders: Iterator[str]) -> Iterator[tuple[str, str]]:
+        for folder in folders:
+            for name in os.listdir(os.path.join(out_dir, folder)):
+                if not name.startswith("."):
+                    with open(os.path.join(out_dir, folder, name), encoding="utf-8", newline="\n") as file:
+                        yield from ((folder, line.removesuffix("\n")) for line in file)
+
+    folders = os.listdir(out_dir) if os.path.isdir(out_dir) else []
+    parts = max(1, min(len(folders), max(spark.sparkContext.defaultParallelism, len(folders) // 2000)))
+    return spark.createDataFrame(spark.sparkContext.parallelize(folders, parts).mapPartitions(read), "folder string, line string")
+
+
 def place_named_outputs(spark: SparkSession, staged: str, out: str, first_ms: int, last_ms: int, step_ms: int,
                         prefix: str, suffix: str, part: str = "") -> None:
     """Give every batch from ``first_ms`` to ``last_ms`` an output folder ``prefix-<ms>.suffix``.
@@ -92,8 +138,6 @@ def place_named_outputs(spark: SparkSession, staged: str, out: str, first_ms: in
     repeated call writes nothing twice. Tasks share the work, on a file system that is
     local or mounted on every machine.
     """
-    import os
-
     from streamlens.session import is_local_path, local_dir
 
     if not is_local_path(out):

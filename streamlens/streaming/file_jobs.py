@@ -2,7 +2,8 @@
 
 The file sink records every committed file in its own log next to the output,
 and readers of the folder see only committed files, so each input row is
-written exactly once across restarts from the checkpoint.
+written exactly once across restarts from the checkpoint. The archive of posts, with
+a folder for each second, is written without that sink where tasks can open the files.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from streamlens.functions.ticks import bucket_index, tick_ts, utc_date
 from streamlens.operators import logs as log_ops
 from streamlens.operators import text as text_ops
-from streamlens.session import job_folder
-from streamlens.sources.sinks import JSON_TIMESTAMP_FORMAT
+from streamlens.session import is_local_path, job_folder
+from streamlens.sources.sinks import JSON_TIMESTAMP_FORMAT, read_folders, write_folders
 from streamlens.sources.tables import LOG_LINES_SCHEMA, read_log_lines, read_posts, require_filled, table_path
 from streamlens.streaming.runner import JobFolders, run_until_caught_up, start
 
@@ -82,26 +83,49 @@ def request_record_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_post_archive_json(spark: SparkSession, source: str, folders: JobFolders, interval: int = 1,
                             trigger: dict | None = None):
-    """Archive posts losslessly as JSON, one folder per non-empty ``interval`` bucket named by its end in ms."""
+    """Archive posts losslessly as JSON, one folder per non-empty ``interval`` bucket named by its end in ms.
+
+    On a local or mounted file system each micro-batch adds a file of its own name to the folders of its buckets, so
+    running it again after a failure adds nothing twice. Elsewhere Spark's file sink writes them.
+    """
     posts = text_ops.posts_only(read_posts(spark, source, streaming=True))
     out = posts.select(
         (F.unix_millis(tick_ts(bucket_index("received_at", interval) + 1, interval))).alias("batch_ms"),
         "post_id", "received_at", "text",
     )
+    archive = folders.table("archive")
+    if is_local_path(archive):
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            record = F.to_json(F.struct(*POST_JSON_SCHEMA.fieldNames()), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+            folder = F.concat(F.lit("batch_ms="), F.coalesce(F.col("batch_ms").cast("string"), F.lit("none")))
+            write_folders(batch.select(folder.alias("folder"), record.alias("line")), archive, f"part-{batch_id:05d}.json")
+
+        return start(out.writeStream.foreachBatch(add).option("checkpointLocation", folders.checkpoint), trigger)
     writer = (
         out.writeStream.format("json")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("checkpointLocation", folders.checkpoint)
-        .option("path", folders.table("archive"))
+        .option("path", archive)
         .partitionBy("batch_ms")
     )
     return start(writer, trigger)
 
 
+def read_post_archive(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """The archived posts: ``batch_ms, post_id, received_at, text``."""
+    archive, options = folders.table("archive"), {"timestampFormat": JSON_TIMESTAMP_FORMAT}
+    if is_local_path(archive):
+        posts = read_folders(spark, archive).select(
+            F.substring_index("folder", "=", -1).try_cast("long").alias("batch_ms"), F.from_json("line", POST_JSON_SCHEMA, options).alias("post")
+        )
+        return posts.select("batch_ms", "post.*")
+    schema = StructType(POST_JSON_SCHEMA.fields + [StructField("batch_ms", LongType())])
+    return spark.read.schema(schema).options(**options).json(archive).select("batch_ms", *POST_JSON_SCHEMA.fieldNames())
+
+
 def post_archive_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay post records into the JSON archive and read it back."""
     folders = JobFolders(job_folder(spark, "post-archive-json"))
     run_until_caught_up(start_post_archive_json(spark, table_path(data_dir, "feed_posts"), folders))
-    schema = StructType(POST_JSON_SCHEMA.fields + [StructField("batch_ms", LongType())])
-    back = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(folders.table("archive"))
-    return back.select("batch_ms", "post_id", "received_at", "text")
+    return read_post_archive(spark, folders)
