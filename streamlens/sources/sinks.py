@@ -128,36 +128,24 @@ def read_folders(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(folders, parts).mapPartitions(read), "folder string, line string")
 
 
-def place_named_outputs(spark: SparkSession, staged: str, out: str, first_ms: int, last_ms: int, step_ms: int,
-                        prefix: str, suffix: str, part: str = "") -> None:
-    """Give every batch from ``first_ms`` to ``last_ms`` an output folder ``prefix-<ms>.suffix``.
-
-    Batches staged as ``batch_ms=<ms>`` folders are moved there, or to the folder
-    ``part`` inside, so that later calls with another part add to an output. Batches
-    without any output get an empty one. What already exists is left as it is, so a
-    repeated call writes nothing twice. Tasks share the work, on a file system that is
-    local or mounted on every machine.
-    """
-    from streamlens.session import is_local_path, local_dir
+def write_named_outputs(rows: DataFrame, out: str, first_ms: int, last_ms: int, step_ms: int, prefix: str, suffix: str, part: str = "") -> None:
+    """Write each ``text`` to the output folder ``prefix-<batch_ms>.suffix`` of its batch.
 
-    if not is_local_path(out):
-        raise NotImplementedError("named text outputs are placed on a local or mounted file system")
-    out_dir, staged_dir = local_dir(out), local_dir(staged)
-    os.makedirs(out_dir, exist_ok=True)
+    Every batch from ``first_ms`` to ``last_ms`` gets an output; those without any get an empty one. With ``part``
+    texts go to that folder inside, so that later calls with another part add to an output. What already exists is
+    left as it is. Tasks share the work, on a file system that is local or mounted on every machine.
+    """
+    out_dir, file = mounted_dir(out), os.path.join(part, "part-00000")
+    write_folders(rows.select(F.format_string(f"{prefix.replace('%', '%%')}-%d.{suffix.replace('%', '%%')}", "batch_ms").alias("folder"), F.col("text").alias("line")), out, file)
 
-    def place(batches) -> None:
+    def fill(batches: Iterator[Row]) -> None:
         for (ms,) in batches:
             output = os.path.join(out_dir, f"{prefix}-{ms}.{suffix}")
-            target = os.path.join(output, part) if part else output
-            source = os.path.join(staged_dir, f"batch_ms={ms}")
-            if os.path.isdir(source) and not os.path.exists(target):
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                os.rename(source, target)
-            elif not os.path.exists(output):
-                os.makedirs(target)
-                open(os.path.join(target, "part-00000"), "w").close()
+            if not os.path.exists(output):
+                os.makedirs(os.path.join(output, part))
+                open(os.path.join(output, file), "w").close()
 
-    spark.range(first_ms, last_ms + 1, step_ms).foreachPartition(place)
+    rows.sparkSession.range(first_ms, last_ms + 1, step_ms).foreachPartition(fill)
 
 
 def dump_text(df: DataFrame, path: str, prefix: str, suffix: str, interval: int = 1, ts: str = "received_at",
@@ -167,10 +155,8 @@ def dump_text(df: DataFrame, path: str, prefix: str, suffix: str, interval: int
     Every batch from the first row's to the last row's gets an output.
     """
     batch_ms = (bucket_index(ts, interval) + 1) * interval * 1000
-    rows = df.select(batch_ms.alias("batch_ms"), F.col(text))
+    rows = df.select(batch_ms.alias("batch_ms"), F.col(text).alias("text"))
     bounds = rows.agg(F.min("batch_ms"), F.max("batch_ms")).first()
     if bounds[0] is None:
         return
-    staged = f"{path}/_staged"
-    rows.write.mode("overwrite").partitionBy("batch_ms").text(staged)
-    place_named_outputs(df.sparkSession, staged, path, bounds[0], bounds[1], interval * 1000, prefix, suffix)
+    write_named_outputs(rows, path, bounds[0], bounds[1], interval * 1000, prefix, suffix)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from builders import post_frame
-from streamlens.streaming import file_jobs
+from streamlens.streaming import archive_jobs, file_jobs
 from streamlens.streaming.runner import JobFolders, run_until_caught_up
 
 # Made up for the test: two seconds with posts and an empty one between them.
@@ -35,3 +35,17 @@ def test_json_archive_has_one_file_for_each_second(spark, source, scratch_dir):
     back = file_jobs.read_post_archive(spark, folders).collect()
     assert sorted((r.post_id, r.text) for r in back) == [(k, text) for k, _, text in POSTS]
     assert all(r.batch_ms == (int(r.received_at.timestamp()) + 1) * 1000 for r in back)
+
+
+def test_text_dump_has_one_file_for_each_second(spark, source, scratch_dir):
+    folders = JobFolders(os.path.join(scratch_dir, "job"))
+    query, dump = archive_jobs.start_post_text_dump(spark, source, folders)
+    run_until_caught_up(query)
+    assert files(folders.table("dump")) == [1, 1, 1]
+    assert sorted(r.post_id for r in dump.result().collect()) == [k for k, _, _ in POSTS]
+    texts = []
+    for folder, _, names in os.walk(folders.table("dump")):
+        for name in names:
+            with open(os.path.join(folder, name), newline="\n") as file:
+                texts.append(file.read())
+    assert len("".join(texts)) == sum(len(text) + 1 for _, _, text in POSTS)
