@@ -23,6 +23,8 @@ DRAW_BITS = 14
 LEVEL_STEPS, LEVEL_LEAST, LEVELS = 8, -2.0, 160
 #: A pair's texts are compared unless its share of equal samples is so far below the similarity: over five deviations of 48 samples.
 SLACK = 0.3
+#: All pairs of texts are compared in buckets of up to so many.
+SMALL = 100
 
 
 @dataclass
@@ -159,8 +161,9 @@ def near_duplicate_classes(
     Similar texts share the bucket of a band with a chance of over 0.99. In a bucket each text is compared with the central
     one, which shares most buckets with others: edited copies lie around their original, even if they are not like
     each other. The same is done among those that share the next band as well, which separates texts that have only a
-    common passage. Last, texts that are still apart are compared with their neighbours in the order of their other
-    bands. So the comparisons of a text are bounded by the number of bands, however large a group is.
+    common passage. Texts that are still apart are compared with their neighbours in the order of their other bands.
+    Last, all pairs that are still apart are compared in buckets of up to `SMALL` texts. So the comparisons of a text are
+    bounded by the number of bands, however large a group is; in larger buckets a link beside the central texts can be missed.
 
     Null texts are alone; texts without words are like equal texts only. Without rows the result is empty. Other columns
     are ignored. Ids are compared by value and name one text each; repeated rows get the same class. The checkpoint
@@ -190,13 +193,24 @@ def near_duplicate_classes(
         centres = members.join(known, "id").groupBy(*bucket).agg(F.max(F.struct("known", "id"))["id"].alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
         return members.select("id", *bucket).join(written(centres), [*bucket]).where("id != pivot").select("id", "pivot")
 
+    shared = F.size(F.filter(F.zip_with("low_samples", "high_samples", lambda x, y: x == y), lambda same: same))
+    least = (similarity - SLACK) * bands * rows
+
     def compared(pairs: DataFrame) -> DataFrame:
         """Pairs (id, pivot) to verify, with the number of samples that they share."""
         pairs = pairs.select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high")).distinct()
         for side in ("low", "high"):
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("samples").alias(f"{side}_samples")), side)
-        shared = F.size(F.filter(F.zip_with("low_samples", "high_samples", lambda x, y: x == y), lambda same: same))
-        return pairs.select("low", "high", shared.alias("shared")).where(F.col("shared") >= (similarity - SLACK) * bands * rows)
+        return pairs.select("low", "high", shared.alias("shared")).where(F.col("shared") >= least)
+
+    def still_apart(classes: DataFrame) -> DataFrame:
+        """All pairs of a bucket of up to `SMALL` texts that share enough samples and are in different classes."""
+        named = members.select("id", "band", "bucket").join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
+        mixed = named.groupBy("band", "bucket").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.count("*").alias("n")).where((F.col("first") != F.col("last")) & (F.col("n") <= SMALL)).select("band", "bucket")
+        named = written(named.join(mixed, ["band", "bucket"]).join(texts.select("id", "samples"), "id").select("band", "bucket", "id", "class", "samples"))
+        low, high = (named.select("band", "bucket", *[F.col(x).alias(f"{side}_{x}") for x in ("id", "class", "samples")]) for side in ("low", "high"))
+        pairs = low.join(high, ["band", "bucket"]).where((F.col("low_id") < F.col("high_id")) & (F.col("low_class") != F.col("high_class")) & (shared >= least))
+        return pairs.select(F.col("low_id").alias("low"), F.col("high_id").alias("high")).distinct()
 
     def similar(pairs: DataFrame) -> DataFrame:
         named = written(pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct())
@@ -217,7 +231,12 @@ def near_duplicate_classes(
     classes = written(connected_components(links, "low", "high"))
     of_members = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
     beside = compared(_neighbours(of_members)).select("low", "high")
-    links = links.union(similar(written(beside.join(pairs, ["low", "high"], "left_anti"))))
+    beside = written(beside.join(pairs, ["low", "high"], "left_anti"))
+    links = links.union(similar(beside))
+    classes = written(connected_components(links, "low", "high"))
+    known_apart = pairs.select("low", "high").union(beside)
+    rest = written(still_apart(classes).join(known_apart, ["low", "high"], "left_anti"))
+    links = links.union(similar(rest))
     classes = written(connected_components(links, "low", "high"))
 
     of_text = texts.select("digest", F.col("id").alias("node")).join(classes, "node", "left")

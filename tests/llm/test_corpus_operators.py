@@ -120,6 +120,19 @@ def test_near_duplicates_of_all_pairs(spark):
     assert all(len(shingles[a] & shingles[c]) > 0 for a, c in classes.items()) and sum(a == c for a, c in classes.items()) >= 300
 
 
+def test_similar_texts_far_from_the_centre_of_their_bucket_share_a_class(spark):
+    """Chains of edited copies: only texts that follow each other are alike, and each such pair is a link."""
+    rng, rows = random.Random(31), []
+    for group in range(40):
+        text = prose(3000 + group, 200).split()
+        for k in range(15):
+            at = rng.sample(range(5, 195, 10), 3)
+            text = [f"edit{group}x{k}x{i}" if i in at else word for i, word in enumerate(text)]
+            rows.append((len(rows), " ".join(text)))
+    classes = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(classes[k] != classes[k + 1] for k in range(len(rows) - 1) if k % 15 < 14) <= 1
+
+
 def test_samples_agree_as_often_as_weighted_jaccard():
     rng = np.random.default_rng(3)
     shingles = rng.integers(0, 1 << 54, 300, np.uint64)
