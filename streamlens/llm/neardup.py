@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
@@ -23,8 +24,10 @@ DRAW_BITS = 14
 LEVEL_STEPS, LEVEL_LEAST, LEVELS = 8, -2.0, 160
 #: A pair's texts are compared unless its share of equal samples is so far below the similarity: over five deviations of 48 samples.
 SLACK = 0.3
-#: All pairs of texts are compared in buckets of up to so many.
-SMALL = 100
+#: A task compares blocks of about so many texts, or so many bytes of text.
+BLOCK, BLOCK_BYTES = 2000, 64_000_000
+#: Smaller groups of texts are compared together, up to so many bytes of text.
+PART_BYTES = 1_000_000
 
 
 @dataclass
@@ -81,7 +84,7 @@ class ConsistentSamples:
 
 
 def _sketches(docs: DataFrame, weigh: WeightedShingles, bands: int, rows: int, seed: int) -> DataFrame:
-    """Id, digest of the text, a hash for each band and a byte for each sample; a text without words has no bands or samples."""
+    """Id, digest and bytes of the text, a hash for each band and a byte for each sample; a text without words has no bands or samples."""
     samples = ConsistentSamples(bands * rows, seed)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,55 +102,76 @@ def _sketches(docs: DataFrame, weigh: WeightedShingles, bands: int, rows: int, s
                 ends[full + 1] = 1
                 ends = np.cumsum(ends, dtype=np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(ends * x.shape[1]), pa.array(x.reshape(-1))) for x in (hashes.view(np.int64), short)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), *lists], ["id", "digest", "bands", "samples"])
+                yield pa.RecordBatch.from_arrays([*(part.column(x) for x in ("id", "digest", "bytes")), *lists], ["id", "digest", "bytes", "bands", "samples"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.withColumn("digest", F.md5("text")).mapInArrow(sketch, f"id {kind}, digest string, bands array<long>, samples array<tinyint>")
+    return docs.select("*", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("bytes")).mapInArrow(sketch, f"id {kind}, digest string, bytes long, bands array<long>, samples array<tinyint>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, weigh: WeightedShingles, similarity: float) -> DataFrame:
-    """Those pairs (low, high) whose texts reach the weighted Jaccard similarity."""
+def _alike(rows: pa.Table, weigh: WeightedShingles, similarity: float, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """A row and those that are similar to it, for rows of whole groups in order; rows already in one class are not compared.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "low_text"):
-                alike = np.zeros(part.num_rows, bool)
-                sides = [weigh.of(part.column(x)) for x in ("low_text", "high_text")]
-                for k in range(part.num_rows):
-                    (a, x), (b, y) = (([s[offsets[k] : offsets[k + 1]], w[offsets[k] : offsets[k + 1]]]) for s, w, offsets in sides)
-                    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                    shared = np.minimum(x[i], y[j]).sum()
-                    alike[k] = shared >= similarity * (x.sum() + y.sum() - shared)
-                yield part.select(["low", "high"]).filter(pa.array(alike))
-
-    kind = texts.schema["id"].dataType.simpleString()
-    both = pairs.join(texts.select(F.col("id").alias("low"), F.col("text").alias("low_text")), "low").join(
-        texts.select(F.col("id").alias("high"), F.col("text").alias("high_text")), "high"
-    )
-    return both.select("low", "high", "low_text", "high_text").mapInArrow(verify, f"low {kind}, high {kind}")
-
-
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of rows that follow each other in their bucket, in the order of the next bands, and lie in different classes.
-
-    Sorted ranges are of about equal size, so a bucket of any size is spread over tasks.
+    Only a row that `visits` is compared, with those at `home`. Rows that share an earlier bucket too are compared there.
     """
-    order = ["band", "bucket", "next", "after", "id"]
-
-    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
+    parts = [weigh.of(part.column("text")) for batch in rows.select(["text"]).combine_chunks().to_batches() for part in slices(batch, "text")]
+    shingles, weights = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))])
+    totals = np.add.reduceat(weights, offsets[:-1])
+    bands, samples = (rows[x].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1) for x in ("bands", "samples"))
+    classes = rows["class"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    group, band, visits, home = (rows[x].to_numpy() for x in ("group", "band", "visits", "home"))
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [rows.num_rows]])
+    for start, end in itertools.pairwise(edges):
+        _, codes = np.unique(shingles[offsets[start] : offsets[end]], return_inverse=True)
+        own = np.zeros(len(codes))
+        for k in start + np.flatnonzero(visits[start:end]):
+            others = start + np.flatnonzero((classes[start:end] != classes[k]) & home[start:end] & (~visits[start:end] | (np.arange(start, end) > k)))
+            others = others[np.count_nonzero(samples[others] == samples[k], axis=1) >= least]
+            others = others[~(bands[others, : band[k]] == bands[k, : band[k]]).any(axis=1)]
+            if not len(others):
                 continue
-            part = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            band, bucket = part["band"].to_numpy(), part["bucket"].to_numpy()
-            classes = part["class"].combine_chunks().dictionary_encode().indices.to_numpy()
-            pairs = np.flatnonzero((band[1:] == band[:-1]) & (bucket[1:] == bucket[:-1]) & (classes[1:] != classes[:-1]))
-            yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(pairs + k)).combine_chunks() for k in (0, 1)], ["id", "pivot"])
-            last = batch.slice(batch.num_rows - 1)
+            sizes = offsets[others + 1] - offsets[others]
+            ends = np.cumsum(sizes)
+            at = np.arange(ends[-1]) + np.repeat(offsets[others] - ends + sizes, sizes)
+            mine = slice(offsets[k], offsets[k + 1])
+            own[codes[mine.start - offsets[start] : mine.stop - offsets[start]]] = weights[mine]
+            shared = np.add.reduceat(np.minimum(own[codes[at - offsets[start]]], weights[at]), ends - sizes)
+            own[:] = 0
+            found = others[shared >= similarity * (totals[k] + totals[others] - shared)]
+            if len(found):
+                yield k, found
+                classes[start:end][np.isin(classes[start:end], classes[found])] = classes[k]
+
+
+def _links(rows: DataFrame, weigh: WeightedShingles, similarity: float, least: float) -> DataFrame:
+    """Pairs (low, high) of similar texts of a group, enough to connect all texts of the group that similar pairs connect."""
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Tables of about `PART_BYTES` of text, or one larger group, that end where a group ends."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            for part in slices(batch, "text", PART_BYTES):
+                group = part.column("group").to_numpy()
+                cut = int(np.searchsorted(group, group[-1]))
+                if held and (cut or held[-1].column("group")[-1].as_py() != group[0]):
+                    yield pa.Table.from_batches([*held, part.slice(0, cut)])
+                    held = []
+                elif cut:
+                    yield pa.Table.from_batches([part.slice(0, cut)])
+                held.append(part.slice(cut))
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            found = list(_alike(table, weigh, similarity, least))
+            if found:
+                low, high = np.repeat([k for k, _ in found], [len(x) for _, x in found]), np.concatenate([x for _, x in found])
+                yield pa.RecordBatch.from_arrays([table["id"].take(pa.array(x)).combine_chunks() for x in (low, high)], ["low", "high"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "bucket", "id", "class").mapInArrow(adjacent, f"id {kind}, pivot {kind}")
+    rows = rows.select("group", "band", "id", "class", "visits", "home", "bands", "samples", "text")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, f"low {kind}, high {kind}")
 
 
 def near_duplicate_classes(
@@ -158,12 +182,10 @@ def near_duplicate_classes(
     Texts are alike if the weighted Jaccard similarity of their `width`-word shingles is at least `similarity`; a class
     is a connected component of such links. Case does not count. Equal texts are one class before any comparison.
 
-    Similar texts share the bucket of a band with a chance of over 0.99. In a bucket each text is compared with the central
-    one, which shares most buckets with others: edited copies lie around their original, even if they are not like
-    each other. The same is done among those that share the next band as well, which separates texts that have only a
-    common passage. Texts that are still apart are compared with their neighbours in the order of their other bands.
-    Last, all pairs that are still apart are compared in buckets of up to `SMALL` texts. So the comparisons of a text are
-    bounded by the number of bands, however large a group is; in larger buckets a link beside the central texts can be missed.
+    Similar texts share the bucket of a band with a chance of over 0.99, and no link between texts of a bucket is lost: each
+    is compared with all others that are not in its class yet. A bucket of more than `BLOCK` texts is first compared in
+    blocks. Then its largest class is known, and only the texts outside that class are compared with the whole bucket,
+    again in blocks. So a task holds two blocks at most, and a large group of copies takes work in proportion to its size.
 
     Null texts are alone; texts without words are like equal texts only. Without rows the result is empty. Other columns
     are ignored. Ids are compared by value and name one text each; repeated rows get the same class. The checkpoint
@@ -173,7 +195,8 @@ def near_duplicate_classes(
     docs = docs.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text"))
     weigh = WeightedShingles.of_corpus(docs, "text", width)
     sketched = _sketches(docs, weigh, bands, rows, seed).checkpoint()
-    texts = sketched.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")).checkpoint()
+    firsts = [F.first(x).alias(x) for x in ("bytes", "bands", "samples")]
+    texts = sketched.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"), *firsts).checkpoint()
     spark, folder, steps = docs.sparkSession, job_folder(docs.sparkSession, "near-duplicates"), count()
 
     def written(rows: DataFrame) -> DataFrame:
@@ -182,62 +205,35 @@ def near_duplicate_classes(
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    further = lambda k: F.get("bands", (F.col("band") + k) % bands)
-    members = texts.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select("id", "band", "bucket", further(1).alias("next"), further(2).alias("after"))
-    sizes = written(members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = written(members.join(sizes, ["band", "bucket"]))
-    known = written(members.groupBy("id").agg(F.sum("size").alias("known")))
+    def blocks(rows: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.expr(rows) / BLOCK, F.expr(size) / BLOCK_BYTES))
 
-    def with_centre(*bucket: str) -> DataFrame:
-        """Pairs of each text of a bucket and the one that shares most buckets with others."""
-        centres = members.join(known, "id").groupBy(*bucket).agg(F.max(F.struct("known", "id"))["id"].alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-        return members.select("id", *bucket).join(written(centres), [*bucket]).where("id != pivot").select("id", "pivot")
+    def block(salt: str, most: str) -> Column:
+        return F.pmod(F.xxhash64("id", "band", F.lit(salt)), most)
 
-    shared = F.size(F.filter(F.zip_with("low_samples", "high_samples", lambda x, y: x == y), lambda same: same))
+    members = texts.select("id", "bytes", F.posexplode("bands").alias("band", "bucket"))
+    buckets = written(members.groupBy("band", "bucket").agg(F.count("*").alias("n"), blocks("count(*)", "sum(bytes)").alias("blocks")).where("n > 1").drop("n"))
+    of_text = members.join(buckets, ["band", "bucket"]).groupBy("id").agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
+    compared = written(docs.join(texts.drop("digest", "bytes").join(of_text, "id"), "id").dropDuplicates(["id"]))
+    compared = compared.select("*", F.explode("buckets").alias("in")).select("id", "text", "bands", "samples", "in.*")
     least = (similarity - SLACK) * bands * rows
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Pairs (id, pivot) to verify, with the number of samples that they share."""
-        pairs = pairs.select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high")).distinct()
-        for side in ("low", "high"):
-            pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("samples").alias(f"{side}_samples")), side)
-        return pairs.select("low", "high", shared.alias("shared")).where(F.col("shared") >= least)
-
-    def still_apart(classes: DataFrame) -> DataFrame:
-        """All pairs of a bucket of up to `SMALL` texts that share enough samples and are in different classes."""
-        named = members.select("id", "band", "bucket").join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
-        mixed = named.groupBy("band", "bucket").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.count("*").alias("n")).where((F.col("first") != F.col("last")) & (F.col("n") <= SMALL)).select("band", "bucket")
-        named = written(named.join(mixed, ["band", "bucket"]).join(texts.select("id", "samples"), "id").select("band", "bucket", "id", "class", "samples"))
-        low, high = (named.select("band", "bucket", *[F.col(x).alias(f"{side}_{x}") for x in ("id", "class", "samples")]) for side in ("low", "high"))
-        pairs = low.join(high, ["band", "bucket"]).where((F.col("low_id") < F.col("high_id")) & (F.col("low_class") != F.col("high_class")) & (shared >= least))
-        return pairs.select(F.col("low_id").alias("low"), F.col("high_id").alias("high")).distinct()
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        named = written(pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct())
-        return written(_similar(pairs, written(docs.join(named, "id", "left_semi").dropDuplicates(["id"])), weigh, similarity))
-
-    def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-        """Those pairs whose texts are not in one class yet."""
-        for side in ("low", "high"):
-            pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class")), side, "left")
-        return written(pairs.where(F.coalesce("low_class", "low") != F.coalesce("high_class", "high")).select("low", "high"))
-
-    # First each text and the centre it shares most samples with; most of a large group is joined by that.
-    pairs = written(compared(with_centre("band", "bucket").union(with_centre("band", "bucket", "next"))))
-    best = F.row_number().over(Window.partitionBy("high").orderBy(F.desc("shared"), "low"))
-    links = similar(written(pairs.withColumn("best", best).where("best = 1").select("low", "high")))
-    classes = written(connected_components(links, "low", "high"))
-    links = links.union(similar(apart(pairs.select("low", "high"), classes)))
-    classes = written(connected_components(links, "low", "high"))
-    of_members = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
-    beside = compared(_neighbours(of_members)).select("low", "high")
-    beside = written(beside.join(pairs, ["low", "high"], "left_anti"))
-    links = links.union(similar(beside))
-    classes = written(connected_components(links, "low", "high"))
-    known_apart = pairs.select("low", "high").union(beside)
-    rest = written(still_apart(classes).join(known_apart, ["low", "high"], "left_anti"))
-    links = links.union(similar(rest))
+    always = [F.lit(True).alias(x) for x in ("visits", "home")]
+    grouped = compared.select("*", F.xxhash64("band", "bucket", block("home", "blocks")).alias("group"), F.col("id").alias("class"), *always)
+    links = written(_links(grouped, weigh, similarity, least))
     classes = written(connected_components(links, "low", "high"))
+    if not buckets.where("blocks > 1").isEmpty():
+        named = compared.where("blocks > 1").join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
+        sizes = named.groupBy("band", "bucket", "class").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+        rest = sizes.groupBy("band", "bucket").agg(F.max(F.struct("n", "class", "bytes")).alias("most"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+        rest = written(rest.where("n > most.n").select("band", "bucket", F.col("most.class").alias("largest"), blocks("n - most.n", "bytes - most.bytes").alias("guests")))
+        named = named.join(rest, ["band", "bucket"])
+        every = lambda most: F.explode(F.sequence(F.lit(0).cast("long"), F.col(most) - 1))
+        at_home = named.select("*", block("home", "blocks").alias("at"), every("guests").alias("guest"), F.lit(False).alias("visits"), F.lit(True).alias("home"))
+        visiting = named.where("class != largest").select("*", every("blocks").alias("at"), block("guest", "guests").alias("guest"), F.lit(True).alias("visits"), F.lit(False).alias("home"))
+        both = at_home.unionByName(visiting).withColumn("group", F.xxhash64("band", "bucket", "at", "guest"))
+        links = links.union(written(_links(both, weigh, similarity, least)))
+        classes = written(connected_components(links, "low", "high"))
 
     of_text = texts.select("digest", F.col("id").alias("node")).join(classes, "node", "left")
     return (

@@ -133,6 +133,19 @@ def test_similar_texts_far_from_the_centre_of_their_bucket_share_a_class(spark):
     assert sum(classes[k] != classes[k + 1] for k in range(len(rows) - 1) if k % 15 < 14) <= 1
 
 
+@pytest.mark.parametrize("block", [2000, 40])
+def test_no_link_is_lost_in_buckets_of_many_texts(spark, monkeypatch, block):
+    """Pairs of copies that are alike, all edited from one text to which, as to each other, they have less likeness."""
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    rng, base, rows = random.Random(41), prose(42, 300).split(), []
+    for pair in range(400):
+        at = rng.sample(range(5, 295, 10), 11)
+        text = [f"edit{pair}x{i}" if i in at[:7] else word for i, word in enumerate(base)]
+        rows += [" ".join(text), " ".join(f"copy{pair}x{i}" if i in at[7:] else word for i, word in enumerate(text))]
+    classes = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [k for k in range(0, 800, 2) if classes[k] != classes[k + 1]] == [] and len(set(classes.values())) > 300
+
+
 def test_samples_agree_as_often_as_weighted_jaccard():
     rng = np.random.default_rng(3)
     shingles = rng.integers(0, 1 << 54, 300, np.uint64)
