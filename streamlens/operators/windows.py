@@ -111,9 +111,12 @@ def sliding_steps(
         cp = cp.unionByName(first).unionByName(last)
 
     # One shuffle of change points, by (key, chunk); the merge and the running sum
-    # below reuse that partitioning.
+    # below reuse that partitioning. Change points compress so well that partitions
+    # joined by their size in the shuffle would take gigabytes of a task's memory, so
+    # their number is given, and Spark leaves them apart.
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = (
-        cp.repartition(*by, "_j")
+        cp.repartition(partitions, *by, "_j")
         .groupBy(*by, "_j", "t")
         .agg(*[F.sum(f"d_{n}").alias(f"d_{n}") for n in names], F.max("lo").alias("lo"), F.max("hi").alias("hi"))
     )

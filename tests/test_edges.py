@@ -8,7 +8,7 @@ from builders import at, line, log_frame, post_frame
 from streamlens.operators import logs as log_ops
 from streamlens.operators import monitor, sessions
 from streamlens.operators import text as text_ops
-from streamlens.operators.windows import sliding_counts
+from streamlens.operators.windows import Measure, sliding_counts, sliding_steps
 
 
 def _parsed(spark, values, single_pass=False):
@@ -79,6 +79,13 @@ def test_window_counts_one_row(spark):
     assert ticks == list(range(1, 301)) and all(r.n == 1 for r in counts)
 
 
+def test_window_counts_stay_in_separate_partitions(spark):
+    """Few bytes in the shuffle are much memory in a task, so small partitions aren't joined into one."""
+    panes = spark.range(2000).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("pane"), F.lit(1).alias("_n"))
+    steps = sliding_steps(panes, ["key"], [Measure("n", "_n")])
+    assert steps.groupBy(F.spark_partition_id().alias("part")).count().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_health_thresholds(spark):
     totals = spark.createDataFrame([(0, 100), (0, 101), (68, 34), (67, 34)], "success long, failure long")
     health = [r.health for r in monitor.error_health(totals).collect()]
