@@ -221,6 +221,70 @@ def top_k(
     return ranked.select(*by, tick, "rank", key, n)
 
 
+def _keys_that_can_rank(stats: DataFrame, key: str, k: int, by: Sequence[str]) -> DataFrame:
+    """``by..., _g, key`` of the keys that can reach the top ``k`` at some tick of group ``_g``.
+
+    ``stats`` holds, for each key and group of ticks, a value that its count never
+    exceeds (``_vmax``) and one that it never falls below (``_vmin``).
+    """
+    # The k keys with the best guaranteed minimums, ties by key (cut to k rows before
+    # the shuffle). The k-th of them gives theta and, among keys whose minimum is
+    # exactly theta, the largest chosen key.
+    w = Window.partitionBy(*by, "_g").orderBy(F.desc("_vmin"), F.asc(key))
+    best = stats.select(*by, "_g", key, "_vmin", F.row_number().over(w).alias("_r")).filter(F.col("_r") <= k)
+    theta = best.filter(F.col("_r") == k).select(
+        *by, "_g", F.col("_vmin").alias("_theta"), F.col(key).alias("_kmax")
+    )
+    # Ties break by key, so a key whose largest value equals theta also trails all k
+    # chosen keys when it sorts after the last of them. A null key sorts first.
+    vmax, th = F.col("_vmax"), F.col("_theta")
+    first = F.coalesce(F.col(key) <= F.col("_kmax"), F.col(key).isNull())
+    return join_on(stats, theta, [*by, "_g"], "left").filter(
+        th.isNull() | (vmax > th) | ((vmax == th) & first)
+    ).select(*by, "_g", key)
+
+
+def prune_panes_for_top_k(panes: DataFrame, key: str, k: int, span: int, by: Sequence[str] = (),
+                          source: str = "_n") -> DataFrame:
+    """Cut pane counts down to the keys that can reach the top ``k`` of some window of ``span`` panes.
+
+    Most keys are far too rare to rank, and they are told apart by sums alone, before
+    any running count. Time is cut into blocks of five parts, a block at least as long
+    as a window. A window that begins in a part holds the next parts whole and touches
+    at most five parts after its own, which bounds a key's count from below and above
+    for all windows that begin in the block. Keys are then dropped as in
+    ``prune_steps_for_top_k``. The others keep all panes that these windows reach, so
+    every ranked count stays exact.
+    """
+    by = list(by)
+    parts = 5
+    width = -(-span // parts)
+    block = F.floor(F.col("pane") / (width * parts))
+    # A pane counts for windows that begin in its own block and in the one before.
+    part = F.floor(F.col("pane") / width) - F.col("_g") * parts
+    # A group has few panes, so sums before the shuffle would take memory and save no
+    # rows. The number of partitions is given for the reason named in sliding_steps.
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = (
+        panes.select(*by, key, "pane", source, F.explode(F.array(block - 1, block)).alias("_g"))
+        .repartition(partitions, *by, "_g", key)
+        .groupBy(*by, "_g", key)
+        .agg(*[F.sum(F.when(part == i, F.col(source)).otherwise(0)).alias(f"_s{i}") for i in range(2 * parts)])
+    )
+
+    def total(first: int, end: int) -> Column:
+        return sum((F.col(f"_s{i}") for i in range(first, end)), F.lit(0))
+
+    most = F.greatest(*[total(i, i + parts + 1) for i in range(parts)])
+    least = F.least(*[total(i + 1, i + span // width) for i in range(parts)])
+    # The minimum names the maximum too, so that both uses of the sums read the same
+    # columns and share one shuffle.
+    stats = sums.select(*by, "_g", key, most.alias("_vmax"), F.least(least, most).alias("_vmin"))
+    keep = _keys_that_can_rank(stats, key, k, by)
+    reached = keep.select(*by, key, F.explode(F.array(F.col("_g"), F.col("_g") + 1)).alias("_g"))
+    return join_on(panes.withColumn("_g", block), reached, by + ["_g", key], "left_semi").drop("_g")
+
+
 def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str] = (), n: str = "n",
                           chunk_ticks: int = 60) -> DataFrame:
     """Cut count steps down to the keys that can reach the top ``k`` of some tick.
@@ -247,20 +311,7 @@ def prune_steps_for_top_k(steps: DataFrame, key: str, k: int, by: Sequence[str]
         F.max(n).alias("_vmax"), F.min(n).alias("_vmin"), F.sum(F.col("_b") - F.col("_a") + 1).alias("_cov")
     )
     stats = stats.withColumn("_vmin", F.when(F.col("_cov") == chunk_ticks, F.col("_vmin")).otherwise(F.lit(0)))
-    # The k keys with the best guaranteed minimums, ties by key (cut to k rows before
-    # the shuffle). The k-th of them gives theta and, among keys whose minimum is
-    # exactly theta, the largest chosen key.
-    w = Window.partitionBy(*by, "_g").orderBy(F.desc("_vmin"), F.asc(key))
-    best = stats.select(*by, "_g", key, "_vmin", F.row_number().over(w).alias("_r")).filter(F.col("_r") <= k)
-    theta = best.filter(F.col("_r") == k).select(
-        *by, "_g", F.col("_vmin").alias("_theta"), F.col(key).alias("_kmax")
-    )
-    # Ties break by key, so a key whose largest value equals theta also trails all k
-    # chosen keys when it sorts after the last of them.
-    vmax, th = F.col("_vmax"), F.col("_theta")
-    keep = join_on(stats, theta, by + ["_g"], "left").filter(
-        th.isNull() | (vmax > th) | ((vmax == th) & (F.col(key) <= F.col("_kmax")))
-    ).select(*by, "_g", key)
+    keep = _keys_that_can_rank(stats, key, k, by)
     return join_on(pieces, keep, by + ["_g", key], "left_semi").select(*by, "_a", "_b", key, n)
 
 
@@ -268,6 +319,8 @@ def top_k_from_panes(panes: DataFrame, key: str, k: int | None = 10, window: int
                      by: Sequence[str] = (), n: str = "n", source: str = "_n") -> DataFrame:
     """Top ``k`` keys per tick from pane counts (``by..., key, pane, <source>``)."""
     by = list(by)
+    if k is not None:
+        panes = prune_panes_for_top_k(panes, key, k, window // slide, by, source)
     steps = sliding_steps(panes, by + [key], [Measure(n, source)], window, slide)
     if k is not None:
         steps = prune_steps_for_top_k(steps, key, k, by, n)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import at, line, log_frame, post_frame
 from streamlens.operators import logs as log_ops
 from streamlens.operators import monitor, sessions
 from streamlens.operators import text as text_ops
-from streamlens.operators.windows import Measure, sliding_counts, sliding_steps
+from streamlens.operators.windows import (
+    Measure, prune_panes_for_top_k, sliding_counts, sliding_steps, sliding_top_k, top_k,
+)
 
 
 def _parsed(spark, values, single_pass=False):
@@ -86,6 +89,26 @@ def test_window_counts_stay_in_separate_partitions(spark):
     assert steps.groupBy(F.spark_partition_id().alias("part")).count().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_rare_words_leave_before_windows_are_counted(spark):
+    """Window counts take memory for each word, so only words that can rank get there."""
+    panes = spark.range(3).selectExpr("concat('common', id) AS word", "explode(sequence(0L, 99L)) AS pane", "5L AS _n").union(
+        spark.range(2000).selectExpr("concat('rare', id) AS word", "id % 100 AS pane", "1L AS _n"))
+    kept = prune_panes_for_top_k(panes, "word", 3, span=30).where("pane BETWEEN 30 AND 59")
+    assert {(r.word, r["count"]) for r in kept.groupBy("word").count().collect()} == {(f"common{i}", 30) for i in range(3)}
+
+
+@pytest.mark.parametrize("window", [10, 70, 300])
+def test_ranking_equals_the_cut_of_all_counts(spark, window):
+    """Bursts, ties, gaps and a null word, with windows that five parts divide evenly or not."""
+    word = "CASE WHEN id % 41 = 0 THEN NULL ELSE concat('w', cast(sqrt(hash(id) & 1023) AS int)) END AS word"
+    when = "timestamp_seconds(1772409600 + (id DIV 400) * 900 + (hash(id, 1) & 511)) AS received_at"
+    words = spark.range(2400).selectExpr(word, when)
+    ranked = sliding_top_k(words, "word", 3, window=window, slide=10)
+    expected = top_k(sliding_counts(words, "word", window=window, slide=10), "word", 3)
+    rows = sorted(map(str, ranked.collect()))
+    assert rows and rows == sorted(map(str, expected.collect()))
+
+
 def test_health_thresholds(spark):
     totals = spark.createDataFrame([(0, 100), (0, 101), (68, 34), (67, 34)], "success long, failure long")
     health = [r.health for r in monitor.error_health(totals).collect()]
